@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwarden.catalog import PASS_RULE_FIELDS, PASS_RULES
 from feedwarden.functions.joins import bounded_broadcast
-from feedwarden.functions.numbering import number_rows
 
 CATALOGUE_ROWS = 10_000
 ASSEMBLED_COLUMNS = ["seq", "section", "source", "sid", "action", "proto", "text"]
@@ -74,14 +73,22 @@ def pass_rule_rows(spark: SparkSession) -> DataFrame:
 
 
 def ruleset_assemble(generated: DataFrame, sources: DataFrame) -> DataFrame:
-    """Pass rules first, then every source's drop rules by catalogue order and sid."""
+    """Pass rules first, then every source's drop rules by catalogue order and sid.
+
+    Within a source the sids run without gaps from ``base_sid``, so a rule's
+    position is the pass-rule count, plus the drop rules of all earlier
+    sources, plus its rank. Only the catalogue-sized per-source counts need a
+    window; the rules themselves are never globally sorted.
+    """
     spark = generated.sparkSession
-    cat = bounded_broadcast(sources.select("source", "ord"), CATALOGUE_ROWS)
-    drops = generated.join(cat, "source").select("ord", "source", "sid", "action", "proto", "text")
-    drops = number_rows(drops, ["ord", "sid", "text"], name="_n")
+    counts = generated.groupBy("source").agg(F.count("*").alias("_n"))
+    cat = sources.select("source", "ord", "base_sid").join(counts, "source", "left")
+    before = Window.orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cat.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    offsets = bounded_broadcast(offsets.select("source", "_before", "base_sid"), CATALOGUE_ROWS)
     n_pass = len(PASS_RULES)
-    drops = drops.select(
-        (F.col("_n") + n_pass).cast("int").alias("seq"),
+    drops = generated.join(offsets, "source").select(
+        (F.col("_before") + F.col("sid") - F.col("base_sid") + 1 + n_pass).cast("int").alias("seq"),
         F.lit("drop").alias("section"),
         "source",
         "sid",
