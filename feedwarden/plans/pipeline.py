@@ -26,16 +26,28 @@ from feedwarden.storage import materialize
 class Pipeline:
     """Lazily built intermediates for the tables in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, max_rules: int | None = 1000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        max_rules: int | None = 1000,
+        feed_lines: DataFrame | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.max_rules = max_rules
         self.t = Tables(spark, data_dir)
+        self._feed_lines = feed_lines
+
+    @property
+    def feed_lines(self) -> DataFrame:
+        """Landed feed files, or the snapshot lines a caller supplied instead."""
+        return self._feed_lines if self._feed_lines is not None else self.t.feed_lines
 
     # ------------------------------------------------------------ feeds
     @cached_property
     def scanned(self) -> DataFrame:
-        return feed_scan_lines(self.t.feed_lines, self.t.ioc_sources)
+        return feed_scan_lines(self.feed_lines, self.t.ioc_sources)
 
     @cached_property
     def classified(self) -> DataFrame:
