@@ -16,6 +16,14 @@ from feedwarden.storage import new_run_dir
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+EVENT_LOG_DEDUP_SQL = r"""
+SELECT log_file, min(line_no) AS first_line_no, line, CAST(count(*) AS INTEGER) AS n_copies
+FROM event_lines
+WHERE NOT regexp_full_match(line, '[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')
+GROUP BY log_file, line
+"""
+
 
 def _owner_of(t: Tables):
     def owner_of(sid):

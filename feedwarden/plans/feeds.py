@@ -11,6 +11,23 @@ from feedwarden.plans.pipeline import Pipeline
 from feedwarden.sources.feeds import sources_without_lines
 from feedwarden.storage import new_run_dir
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+FEED_SCAN_LINES_SQL = """
+SELECT s.source, l.file, l.line_no, l.line
+FROM feed_lines l JOIN ioc_sources s ON l.file = s.file
+"""
+
+FILE_LINE_COUNTS_SQL = """
+WITH feed AS (
+  SELECT file FROM feed_lines UNION SELECT file FROM ioc_sources
+), rule AS (
+  SELECT file FROM rule_lines UNION SELECT file FROM rule_files
+)
+SELECT 'feed' AS kind, f.file, (SELECT count(*) FROM feed_lines l WHERE l.file = f.file) AS n_lines FROM feed f
+UNION ALL
+SELECT 'rule' AS kind, r.file, (SELECT count(*) FROM rule_lines l WHERE l.file = r.file) AS n_lines FROM rule r
+"""
+
 
 def feed_scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed lines tagged with their catalogue source; warns for sources without a file."""
