@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
+# Row counts already measured in this process, by plan (semantic hash) and bound.
+_checked: dict[tuple[int, int], bool] = {}
+
+
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counted once per plan)."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
     Beyond the bound the side is returned unhinted and the planner falls back
     to a shuffle join (with adaptive execution free to switch at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if within_rows(df, max_rows) else df

@@ -15,8 +15,30 @@ CATALOGUE_ROWS = 10_000
 ASSEMBLED_COLUMNS = ["seq", "section", "source", "sid", "action", "proto", "text"]
 
 
+GENERATED_COLUMNS = [
+    "source",
+    "sid",
+    "indicator",
+    "action",
+    "proto",
+    "src",
+    "src_port",
+    "direction",
+    "dest",
+    "dest_port",
+    "msg",
+    "classtype",
+    "rev",
+    "text",
+]
+
+
 def rule_generate(numbered: DataFrame, sources: DataFrame) -> DataFrame:
-    """One inbound ``drop ip`` rule per numbered indicator (``rule_assign_sids`` rows)."""
+    """One inbound ``drop ip`` rule per numbered indicator (``rule_assign_sids`` rows).
+
+    Besides the rule columns the result carries the indicator's prefix_len,
+    lo and hi.
+    """
     cat = bounded_broadcast(sources.select("source", "msg_prefix", "classtype"), CATALOGUE_ROWS)
     msg = F.concat(F.col("msg_prefix"), F.lit(" "), F.col("indicator"), F.lit(" -> HOME_NET"))
     text = F.concat(
@@ -48,6 +70,10 @@ def rule_generate(numbered: DataFrame, sources: DataFrame) -> DataFrame:
             "classtype",
             F.lit(1).alias("rev"),
             text.alias("text"),
+            # The indicator's block, kept so that matching needs no join back.
+            "prefix_len",
+            "lo",
+            "hi",
         )
     )
 

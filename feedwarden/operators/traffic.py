@@ -118,9 +118,9 @@ def with_match_keys(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- rule index
 
 
-def ioc_rule_index(generated: DataFrame, indicators: DataFrame, home: list[tuple[int, int]], file_priority: int | None) -> DataFrame:
+def ioc_rule_index(generated: DataFrame, home: list[tuple[int, int]], file_priority: int | None) -> DataFrame:
     """Index rows for generated drop rules: the indicator's block, inbound to HOME_NET."""
-    blocks = generated.join(indicators.select("source", "indicator", "prefix_len", "lo"), ["source", "indicator"])
+    blocks = generated
     home_arr = F.array(
         *[F.struct(F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi")) for lo, hi in home]
     ) if home else F.array().cast("array<struct<lo:bigint,hi:bigint>>")

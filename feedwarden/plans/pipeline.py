@@ -67,7 +67,7 @@ class Pipeline:
 
     @cached_property
     def generated(self) -> DataFrame:
-        return materialize(rulegen.rule_generate(self.numbered, self.t.ioc_sources))
+        return materialize(rulegen.rule_generate(self.numbered, self.t.ioc_sources), "generated")
 
     @cached_property
     def assembled(self) -> DataFrame:
@@ -96,11 +96,11 @@ class Pipeline:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return materialize(ruleset.rule_filter_protocols(self.merged, self.t.app_protocols))
+        return materialize(ruleset.rule_filter_protocols(self.merged, self.t.app_protocols), "kept")
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return materialize(ruleset.rule_resolve_variables(self.kept, self.groups))
+        return materialize(ruleset.rule_resolve_variables(self.kept, self.groups), "resolved")
 
     @cached_property
     def problems(self) -> DataFrame:
@@ -116,7 +116,7 @@ class Pipeline:
         pub = ruleset.published_rules(self.kept, self.resolved)
         if not self.gate_passed:
             pub = pub.limit(0)
-        return materialize(pub)
+        return materialize(pub, "published")
 
     # ------------------------------------------------------------ traffic
     @cached_property
@@ -130,13 +130,11 @@ class Pipeline:
 
     @cached_property
     def ioc_index(self) -> DataFrame:
-        return materialize(
-            traffic.ioc_rule_index(self.generated, self.dedup, self.home, self.generated_priority)
-        )
+        return traffic.ioc_rule_index(self.generated, self.home, self.generated_priority)
 
     @cached_property
     def policy_index(self) -> DataFrame:
-        return materialize(traffic.policy_rule_index(self.published))
+        return traffic.policy_rule_index(self.published)
 
     @cached_property
     def verdict_index(self) -> DataFrame:

@@ -36,11 +36,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/feedwarden/rdd-checkpoints")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to reliable storage and cut its lineage.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used for small, reused intermediates (rule sets, rule indexes) so that a
-    lost executor does not recompute the whole plan behind them.
+    Used for small, reused intermediates (rule sets, rule indexes, numbered
+    rows): the plan behind them runs once, later uses read the written table,
+    and a lost executor never forces a recomputation of the lineage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"tables/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -53,7 +53,7 @@ def _index(spark):
     resolved = ruleset.rule_resolve_variables(kept, g)
     published = ruleset.published_rules(kept, resolved)
     home = traffic.home_ranges(g)
-    ioc = traffic.ioc_rule_index(gen, dedup, home, 1)
+    ioc = traffic.ioc_rule_index(gen, home, 1)
     return ioc.unionByName(traffic.policy_rule_index(published))
 
 
