@@ -43,8 +43,16 @@ def event_log_scan(
     scanned = scan_events(t.event_lines, types)
     out = output_dir or new_run_dir(spark, "event_log_scan")
     scanned.where("corrupt").select("log_file", "line_no", "raw").write.mode("overwrite").parquet(f"{out}/quarantine")
-    for r in spark.read.parquet(f"{out}/quarantine").groupBy("log_file").count().collect():
-        log.warning("event log %s: %s corrupt lines quarantined", r["log_file"], r["count"])
+    # Per-file counts stay a table beside the quarantine; only the totals reach the log.
+    per_file = spark.read.parquet(f"{out}/quarantine").groupBy("log_file").agg(F.count("*").alias("n_corrupt"))
+    per_file.write.mode("overwrite").parquet(f"{out}/quarantine_by_file")
+    totals = spark.read.parquet(f"{out}/quarantine_by_file").agg(
+        F.count("*").alias("files"), F.sum("n_corrupt").alias("lines")
+    ).collect()[0]
+    if totals["files"]:
+        log.warning(
+            "%s corrupt event lines in %s log files quarantined under %s", totals["lines"], totals["files"], out
+        )
     return scanned
 
 
