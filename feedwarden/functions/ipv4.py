@@ -29,10 +29,13 @@ def is_strict_host(col: Column) -> Column:
 
 def quad_to_long(col: Column) -> Column:
     """Numeric value of a dotted quad (NULL unless it is a strict host)."""
+    # Plain octet arithmetic rather than a lambda over the array: higher-order
+    # functions fall out of whole-stage code generation, and this runs on
+    # every traffic record.
     parts = F.split(col, r"\.")
-    value = F.aggregate(
-        parts, F.lit(0).cast("bigint"), lambda acc, x: acc * 256 + x.cast("bigint")
-    )
+    value = F.lit(0).cast("bigint")
+    for i, weight in enumerate((1 << 24, 1 << 16, 1 << 8, 1)):
+        value = value + F.get(parts, i).cast("bigint") * F.lit(weight).cast("bigint")
     return F.when(is_strict_host(col), value)
 
 
