@@ -39,6 +39,17 @@ def quad_to_long(col: Column) -> Column:
     return F.when(is_strict_host(col), value)
 
 
+def _folded_quad_to_long(col: Column) -> Column:
+    """``quad_to_long`` as one small folded expression.
+
+    Used where the parsed value is referenced many times inside one
+    expression (mask parsing), so that the generated code stays small.
+    """
+    parts = F.split(col, r"\.")
+    value = F.aggregate(parts, F.lit(0).cast("bigint"), lambda acc, x: acc * 256 + x.cast("bigint"))
+    return F.when(is_strict_host(col), value)
+
+
 def long_to_quad(col: Column) -> Column:
     """Dotted-quad text of an unsigned 32-bit value."""
     return F.concat_ws(
@@ -87,7 +98,7 @@ def mask_text_prefix(mask_text: Column) -> Column:
         mask_text.rlike(r"^[0-9]+$") & (digits != "") & (digits.cast("int") <= 32),
         digits.cast("int"),
     ).when(mask_text.rlike(r"^0+$"), F.lit(0))
-    mask = quad_to_long(mask_text)
+    mask = _folded_quad_to_long(mask_text)
     return F.coalesce(as_length, netmask_prefix(mask), hostmask_prefix(mask))
 
 
