@@ -9,6 +9,12 @@ broadcast hash join (or a shuffle join when the index outgrows the broadcast
 bound) and returns exactly the rules whose block holds the address. The
 remaining conditions (protocol, destination, ports) are then checked on the
 few candidates.
+
+Rules for "any source" would pair with every record, so those that name a
+small set of destination ports are keyed by port instead (PORT_BLOCK, port):
+a record probes with its own destination port and meets only the rules of
+that port. Only any-source rules on any (or a wide set of) ports stay on the
+wildcard key.
 """
 
 from __future__ import annotations
@@ -50,6 +56,10 @@ VERDICT_TRAFFIC_COLUMNS = [
 # Largest rule index hinted for broadcast; beyond it the join shuffles.
 INDEX_BROADCAST_ROWS = 2_000_000
 ANY_BLOCK = -1
+# Index key kind for any-source rules keyed by destination port.
+PORT_BLOCK = -2
+# Any-source rules covering at most this many destination ports are keyed by port.
+PORT_KEY_MAX = 64
 
 
 # ---------------------------------------------------------------- records
@@ -156,9 +166,28 @@ def policy_rule_index(published: DataFrame) -> DataFrame:
         ).alias("_b"),
     )
     is_any = F.col("src_ranges").isNull()
+    port_width = F.aggregate(
+        F.coalesce(F.col("dest_ports"), F.array().cast("array<struct<lo:bigint,hi:bigint>>")),
+        F.lit(0).cast("bigint"),
+        lambda acc, r: acc + r["hi"] - r["lo"] + 1,
+    )
+    by_port = is_any & F.col("dest_ports").isNotNull() & (port_width <= PORT_KEY_MAX)
+    ports = F.flatten(F.transform(F.col("dest_ports"), lambda r: F.sequence(r["lo"], r["hi"])))
+    blocks = blocks.select(
+        "*",
+        F.explode(
+            F.when(by_port, ports).otherwise(F.array(F.col("_b.lo")))
+        ).alias("_key"),
+        by_port.alias("_by_port"),
+    )
+    plen = (
+        F.when(F.col("_by_port"), F.lit(PORT_BLOCK))
+        .when(is_any, F.lit(ANY_BLOCK))
+        .otherwise(ipv4.range_prefix(F.col("_b.lo"), F.col("_b.hi")))
+    )
     return blocks.select(
-        F.when(is_any, F.lit(ANY_BLOCK)).otherwise(ipv4.range_prefix(F.col("_b.lo"), F.col("_b.hi"))).cast("int").alias("plen"),
-        F.col("_b.lo").alias("key"),
+        plen.cast("int").alias("plen"),
+        F.col("_key").cast("bigint").alias("key"),
         "sid",
         "action",
         "file_priority",
@@ -181,14 +210,22 @@ def _ranges_hold(ranges: Column, value: Column) -> Column:
 
 
 def _probed(records: DataFrame, plens: list[int], addr: str = "_src") -> DataFrame:
-    """Each record once per index block length, with ``addr`` masked to that length."""
+    """Each record once per index key kind: ``addr`` masked to each block length,
+    the wildcard, and (when the index has port keys) the destination port."""
     rec = with_match_keys(records)
-    probes = [F.struct(F.lit(ANY_BLOCK).alias("plen"), F.lit(ANY_BLOCK).cast("bigint").alias("key"))]
+    always = [F.struct(F.lit(ANY_BLOCK).alias("plen"), F.lit(ANY_BLOCK).cast("bigint").alias("key"))]
+    if PORT_BLOCK in plens:
+        always.append(
+            F.struct(F.lit(PORT_BLOCK).alias("plen"), F.col("dest_port").cast("bigint").alias("key"))
+        )
+    probes = list(always)
     for p in plens:
+        if p == PORT_BLOCK:
+            continue
         probes.append(
             F.struct(F.lit(p).alias("plen"), ipv4.network_of(F.col(addr), F.lit(p)).alias("key"))
         )
-    keys = F.when(F.col(addr).isNotNull(), F.array(*probes)).otherwise(F.array(probes[0]))
+    keys = F.when(F.col(addr).isNotNull(), F.array(*probes)).otherwise(F.array(*always))
     return rec.select("*", F.explode(keys).alias("_k")).select(
         "*", F.col("_k.plen").alias("plen"), F.col("_k.key").alias("key")
     ).drop("_k")
@@ -209,7 +246,8 @@ def _header_holds() -> Column:
 
 
 def index_block_lengths(index: DataFrame) -> list[int]:
-    """Distinct source-block prefix lengths in a rule index (at most 33 values)."""
+    """Distinct key kinds in a rule index other than the wildcard: source-block
+    prefix lengths (at most 33 values) and PORT_BLOCK when present."""
     return sorted(
         r["plen"] for r in index.select("plen").distinct().collect() if r["plen"] != ANY_BLOCK
     )

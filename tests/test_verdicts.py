@@ -76,6 +76,17 @@ def test_scenarios(spark):
         assert got[i] == (action, sid), SCENARIOS[i]
 
 
+def test_any_source_rules_keyed_by_destination_port(spark):
+    idx = _index(spark).where(F.col("kind") == "policy")
+    keys = {(r["sid"], r["plen"], r["key"]) for r in idx.select("sid", "plen", "key").collect()}
+    # Single-port pass rules meet only records to that port ...
+    assert (8000002, traffic.PORT_BLOCK, 80) in keys
+    assert (8000003, traffic.PORT_BLOCK, 443) in keys
+    # ... while any-port rules stay on the wildcard key, once each.
+    for sid in (1000001, 8000005, 8000006):
+        assert [k for k in keys if k[0] == sid] == [(sid, traffic.ANY_BLOCK, traffic.ANY_BLOCK)]
+
+
 ORACLE = """
 WITH rec AS (
   SELECT DISTINCT record_id, src_ip, dest_ip, src_port, dest_port, lower(proto) AS proto, lower(app_proto) AS app,
@@ -90,7 +101,8 @@ WITH rec AS (
 cand AS (
   SELECT r.record_id, i.sid, i.action, coalesce(i.file_priority, 4194303) AS prio
   FROM rec r JOIN idx i
-    ON (i.plen = -1 OR (r.s IS NOT NULL AND r.s BETWEEN i.key AND i.key + CAST(pow(2, 32 - i.plen) AS BIGINT) - 1))
+    -- a negative plen is an any-source rule (wildcard or keyed by destination port)
+    ON (i.plen < 0 OR (r.s IS NOT NULL AND r.s BETWEEN i.key AND i.key + CAST(pow(2, 32 - i.plen) AS BIGINT) - 1))
    AND (i.rule_proto = 'ip' OR (i.rule_proto IN ('tcp','udp','icmp') AND i.rule_proto = r.proto)
         OR (i.rule_proto = 'http' AND r.app = 'http'))
    AND (i.dest_ranges IS NULL OR (r.d IS NOT NULL AND len(list_filter(i.dest_ranges, lambda x: r.d BETWEEN x.lo AND x.hi)) > 0))
