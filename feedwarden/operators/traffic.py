@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.catalog import GENERATED_RULE_FILE
 from feedwarden.functions import ipv4
-from feedwarden.functions.joins import bounded_broadcast
+from feedwarden.functions.joins import bounded_broadcast, within_rows
 from feedwarden.functions.lookup import in_ranges, small_rows
 
 TRAFFIC_COLUMNS = [
@@ -261,10 +261,23 @@ def match_rules(records: DataFrame, index: DataFrame, how: str = "inner") -> Dat
     size-checked before it is broadcast.
     """
     probed = _probed(records, index_block_lengths(index))
-    idx = bounded_broadcast(index, INDEX_BROADCAST_ROWS)
+    if within_rows(index, INDEX_BROADCAST_ROWS):
+        j = _join_index(probed, F.broadcast(index), how)
+    else:
+        # Too large to broadcast: the keyed rules shuffle, but the wildcard key
+        # would send every record to one task, so wildcard probes meet the
+        # (separately size-checked) wildcard rules through their own join.
+        is_wild = F.col("plen") == ANY_BLOCK
+        wild = bounded_broadcast(index.where(is_wild), INDEX_BROADCAST_ROWS)
+        j = _join_index(probed.where(is_wild), wild, how).unionByName(
+            _join_index(probed.where(~is_wild), index.where(~is_wild), how)
+        )
+    return j
+
+
+def _join_index(probed: DataFrame, idx: DataFrame, how: str) -> DataFrame:
     cond = (probed.plen == idx.plen) & (probed.key == idx.key) & _header_holds()
-    j = probed.join(idx, cond, how)
-    return j.drop("plen", "key", "_src", "_dst", "_proto", "_app")
+    return probed.join(idx, cond, how).drop("plen", "key", "_src", "_dst", "_proto", "_app")
 
 
 def indicator_block_index(dedup: DataFrame) -> DataFrame:

@@ -87,6 +87,26 @@ def test_any_source_rules_keyed_by_destination_port(spark):
         assert [k for k in keys if k[0] == sid] == [(sid, traffic.ANY_BLOCK, traffic.ANY_BLOCK)]
 
 
+def test_unbroadcast_index_gives_same_verdicts(spark, monkeypatch):
+    index = _index(spark)
+    rows = [
+        (i, dt.datetime(2026, 3, 2, 12, 0, 0), src, 1234, dst, port, proto, app, 100)
+        for i, (src, dst, proto, app, port, _, _) in enumerate(SCENARIOS)
+    ]
+    cols = "record_id bigint, ts timestamp, src_ip string, src_port int, dest_ip string, dest_port int, proto string, app_proto string, bytes bigint"
+    records = spark.createDataFrame(rows, cols)
+
+    def verdicts():
+        v = traffic.traffic_verdict(records, index, lambda s: F.lit(None), traffic.VERDICT_TRAFFIC_COLUMNS)
+        return sorted((r["record_id"], r["action"], r["sid"]) for r in v.collect())
+
+    broadcast = verdicts()
+    # A bound below the index size but above its three wildcard rules forces the split path.
+    monkeypatch.setattr(traffic, "INDEX_BROADCAST_ROWS", 3)
+    assert verdicts() == broadcast
+    assert [(a, s) for _, a, s in broadcast] == [(a, s) for *_, a, s in SCENARIOS]
+
+
 ORACLE = """
 WITH rec AS (
   SELECT DISTINCT record_id, src_ip, dest_ip, src_port, dest_port, lower(proto) AS proto, lower(app_proto) AS app,
