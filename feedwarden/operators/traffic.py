@@ -356,6 +356,22 @@ def decode_verdict(code: Column) -> tuple[Column, Column]:
     return action, sid
 
 
+def record_rule_summary(records: DataFrame, index: DataFrame) -> DataFrame:
+    """Per matched record: its deciding rule (``sid``, NULL when only non-deciding
+    rules hold it) and the set of every rule that holds it (``matched_sids``).
+
+    One probe of the traffic and one shuffle on the record serve both the
+    decided and the matched counts; records no rule holds are absent.
+    """
+    carried = list(dict.fromkeys([*MATCH_COLUMNS, "ts"]))
+    pairs = match_rules(records.select(*carried), index)
+    per_record = pairs.groupBy("record_id", "ts", "src_ip").agg(
+        F.min(candidate_code()).alias("_code"), F.collect_set("sid").alias("matched_sids")
+    )
+    _, sid = decode_verdict(F.col("_code"))
+    return per_record.select("record_id", "ts", "src_ip", sid.alias("sid"), "matched_sids")
+
+
 def traffic_verdict(records: DataFrame, index: DataFrame, owner_of, columns: list[str]) -> DataFrame:
     """One verdict per distinct record; no deciding match means pass with sid NULL.
 
