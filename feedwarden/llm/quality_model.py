@@ -49,6 +49,8 @@ class Network(NamedTuple):
 def repeated(raw: np.ndarray) -> np.ndarray:
     """Whether each byte starts four bytes that also stand up to ``REACH`` bytes before."""
     found = np.zeros(len(raw), bool)
+    if not len(raw):
+        return found
     four = np.lib.stride_tricks.sliding_window_view(np.append(raw, np.zeros(3, np.uint8)), 4)
     four = np.ascontiguousarray(four).view(np.uint32).ravel()
     for back in range(2, min(REACH, len(raw))):
