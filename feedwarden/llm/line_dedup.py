@@ -45,8 +45,8 @@ def runs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return h ^ (h >> np.uint32(15)), np.stack([starts, ends - CHARS + 1], 1)
 
 
-def signature_keys(lines: list[str]) -> np.ndarray:
-    """Band keys of each line's MinHash signature, ``BANDS`` numbers a line."""
+def signature_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Of each line's MinHash signature, the band keys and one byte per coordinate."""
     hashes, bounds = runs(lines)
     flat = bounds.ravel()
     flat = flat[:-1] if flat[-1] >= len(hashes) else flat
@@ -55,7 +55,7 @@ def signature_keys(lines: list[str]) -> np.ndarray:
         least[:, i] = np.minimum.reduceat((hashes ^ _FLIP[i]) * _TURN[i], flat)[::2]
     keys = (least.reshape(-1, BANDS, ROWS) * _BAND_TURN).sum(2, dtype=np.uint64)
     keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)
-    return (keys ^ (keys >> np.uint64(29))).view(np.int64)
+    return (keys ^ (keys >> np.uint64(29))).view(np.int64), (least >> np.uint64(8)).astype(np.uint8)
 
 
 def similar(a: str, b: str, threshold: float) -> bool:
@@ -84,31 +84,30 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     lines = text_lines(docs)
 
     def sign(values: list[str]) -> list[pa.Array]:
+        keys, sketch = signature_keys(values)
         offsets = np.arange(len(values) + 1, dtype=np.int32) * BANDS
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(signature_keys(values).ravel()))]
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())), pa.array([r.tobytes() for r in sketch], pa.binary())]
 
-    signed = map_texts(lines.select("line_id", "line"), "line", lambda: sign, "keys array<bigint>", limit=_PIECE)
+    signed = map_texts(lines, "line", lambda: sign, "keys array<bigint>, sketch binary", limit=_PIECE)
     signed = materialize(signed.withColumnRenamed("line_id", "node"), "line-signatures")
 
-    def check(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs, "candidates")
-        named = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        texts = rows_in(lines.select("line_id", "line"), named, "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
-        texts = materialize(texts, "candidate-lines")
-        both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    def fetch(nodes: DataFrame) -> DataFrame:
+        texts = rows_in(lines.select(F.col("line_id").alias("node"), "line"), nodes, "node")
+        return texts.dropDuplicates(["node"])
 
+    def check(pairs: DataFrame) -> DataFrame:
         def compare(batches):
             for batch in batches:
-                one, two = batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist()
-                yield batch.select(["a", "b"]).filter(pa.array([similar(x, y, threshold) for x, y in zip(one, two, strict=True)], pa.bool_()))
+                both = zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist(), strict=True)
+                yield batch.select(["a", "b"]).filter(pa.array([similar(x, y, threshold) for x, y in both], pa.bool_()))
 
-        return both.select("a", "b", "line_a", "line_b").mapInArrow(compare, "a bigint, b bigint")
+        return pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a bigint, b bigint")
 
-    found = similar_groups(signed, check)
-    places = lines.select("doc_id", "line_no", "line_id")
+    found = similar_groups(signed, fetch, check)
     # Groups of one text need no union: only texts with a similar partner change their id.
-    marked = places.join(found.toDF("line_id", "component"), "line_id", "left")
-    marked = materialize(marked.withColumn("group_id", F.coalesce("component", "line_id")).drop("component"), "placed-lines")
+    marked = signed.select("doc_id", "line_no", "node").join(found, "node", "left")
+    marked = marked.select("doc_id", "line_no", F.col("node").alias("line_id"), F.coalesce("component", "node").alias("group_id"))
+    marked = materialize(marked, "placed-lines")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
     first = marked.groupBy("group_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return marked.join(first, "group_id").where(place != F.col("first")).select("doc_id", "line_no", "line_id", "group_id").distinct()

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.storage import materialize
 
+PORTION = 4_000  # members of one key that are compared at once
+PARTNERS = 3  # likeliest partners of a member that are compared exactly
+LIKELY = 0.62  # share of equal sketch bytes from which a pair is compared exactly
 FILTER_BITS = 27  # a membership filter takes 16 MB, whatever it holds
 
 
@@ -70,22 +76,31 @@ def components(edges: DataFrame) -> DataFrame:
     )
 
 
-def similar_groups(keyed: DataFrame, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(
+    keyed: DataFrame, fetch: Callable[[DataFrame], DataFrame], check: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Components of items that share a key and pass ``check``: ``node``, ``component``.
 
-    ``keyed`` has ``node`` (a number) and ``keys`` (an array of numbers); ``check``
-    takes pairs (a, b) and returns those that are similar.
+    ``keyed`` has ``node`` (a number), ``keys`` (an array of numbers) and ``sketch``, one
+    byte for each coordinate of the signature. ``fetch`` takes a table of ``node`` and
+    returns the ``content`` to compare; ``check`` takes pairs (a, b) with their contents
+    (of_a, of_b) and returns the similar ones.
 
     Pairs grow with the members of a key, not with their square. First, every member
     is compared with one leader, the member that shares most keys with others and so
-    tends to be the original of its copies. Then only members whose key still spans
-    several components are compared across components, so no link is lost that would
-    join two groups.
+    tends to be the original of its copies. Where a key still spans several components,
+    the sketches of its members name the likeliest partners of each member in other
+    components, and these pairs are compared as well.
     """
     flat = keyed.select("node", F.explode("keys").alias("key"))
     shared = flat.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("key")
     shared = materialize(shared, "shared-keys")
     members = materialize(rows_in(flat, shared, "key").distinct(), "key-members")
+    contents = materialize(fetch(members.select("node").distinct()), "contents")
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(contents.toDF("a", "of_a"), "a").join(contents.toDF("b", "of_b"), "b")
+        return materialize(check(both).select("a", "b"), "links")
 
     sizes = members.groupBy("key").agg(F.count("*").alias("n"))
     ties = members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("ties"))
@@ -93,17 +108,77 @@ def similar_groups(keyed: DataFrame, check: Callable[[DataFrame], DataFrame]) ->
         F.max_by("node", F.struct(F.col("ties"), -F.col("node"))).alias("leader")
     )
     pairs = members.join(leaders, "key").where("node <> leader")
-    links = materialize(check(pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()), "links")
+    links = links_of(pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
 
     found = components(links)
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed, "placed-members")
-    several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    left = placed.join(several.select("key"), "key", "left_semi")
-    right = left.select("key", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    across = left.join(right, "key").where("component < other_component")
-    across = across.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    more = materialize(check(across), "links")
+    several = placed.groupBy("key").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / PORTION).cast("int").alias("portions")
+    )
+    still = placed.join(several.where("lo < hi").select("key", "portions"), "key")
+    sketches = rows_in(keyed.select("node", "sketch"), still.select("node").distinct(), "node").dropDuplicates(["node"])
+    more = links_of(likely_partners(still.join(sketches, "node")))
     if more.isEmpty():
         return found
     return components(links.unionByName(more))
+
+
+def likely_partners(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of members of one key that look similar and lie in different components.
+
+    Each member names its ``PARTNERS`` likeliest ones, so pairs grow with the members. A
+    key with many members is dealt out in ``portions``, two of which meet at a time.
+    """
+    own = F.pmod(F.xxhash64("node"), F.col("portions")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("portions") - 1))
+    dealt = members.withColumn("own", own).withColumn("other", other).select(
+        F.struct("key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")).alias("work"), "node", "component", "sketch"
+    )
+    dealt = dealt.select(F.xxhash64("work").alias("work"), "node", "component", "sketch")
+
+    def compare(nodes: list[int], components: list[int], sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        node, component = np.array(nodes), np.array(components)
+        sketch = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(node), -1)
+        one, two = [node[:0]], [node[:0]]
+        step = max(1, 20_000_000 // sketch.size)
+        for i in range(0, len(node), step):
+            equal = np.zeros((len(node[i : i + step]), len(node)), np.uint8)
+            for column in sketch.T:
+                equal += column[i : i + step, None] == column
+            row, col = np.nonzero((equal >= LIKELY * sketch.shape[1]) & (component[i : i + step, None] != component))
+            order = np.lexsort((-equal[row, col].astype(int), row))
+            row, col = row[order], col[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < PARTNERS
+            one.append(node[i + row[first]])
+            two.append(node[col[first]])
+        return np.concatenate(one), np.concatenate(two)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in grouped(batches):
+            a, b = compare(*rows)
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    return dealt.repartition("work").sortWithinPartitions("work").mapInArrow(run, "a bigint, b bigint").distinct()
+
+
+def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+    """The rows of each value of the first column, which arrive one after another, as lists by column."""
+    current, held = None, None
+    for batch in batches:
+        columns = [c.to_pylist() for c in batch.columns]
+        keys = columns[0]
+        start = 0
+        while start < len(keys):
+            end = bisect_right(keys, keys[start], start) if keys[start] != keys[-1] else len(keys)
+            part = [c[start:end] for c in columns[1:]]
+            if held is not None and keys[start] == current:
+                held = [x + y for x, y in zip(held, part, strict=True)]
+            else:
+                if held is not None:
+                    yield held
+                current, held = keys[start], part
+            start = end
+    if held is not None:
+        yield held

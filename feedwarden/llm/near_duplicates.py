@@ -162,38 +162,34 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILAR) -> DataFr
 
         def sign(values: list[str]) -> list[pa.Array]:
             sets = elements(values, powers)
-            keys = band_keys(signatures(sets, BANDS * ROWS))
+            signature = signatures(sets, BANDS * ROWS)
+            sketch = pa.array([r.astype(np.uint8).tobytes() for r in signature], pa.binary())
             digest = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             offsets = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
-            return [pa.array(digest, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))]
+            return [pa.array(digest, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(band_keys(signature).ravel())), sketch]
 
         return sign
 
-    signed = materialize(map_texts(texts, "text", start, "digest bigint, keys array<bigint>", limit=500_000), "signatures")
+    signed = materialize(map_texts(texts, "text", start, "digest bigint, keys array<bigint>, sketch binary", limit=500_000), "signatures")
     # Documents with equal sets are one node, so copies cost nothing from here on.
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = materialize(nodes, "distinct-documents")
     keyed = signed.join(nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-    keyed = keyed.select(F.col("doc_id").alias("node"), "keys").where("digest <> 0")
-
-    def check(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs, "candidates")
-        named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    keyed = keyed.select(F.col("doc_id").alias("node"), "keys", "sketch").where("digest <> 0")
 
+    def fetch(named: DataFrame) -> DataFrame:
         def begin():
             powers = Powers()
             return lambda values: [pa.array([s.view(np.int64) for s in elements(values, powers)], pa.list_(pa.int64()))]
 
-        sets = map_texts(rows_in(texts, named, "doc_id"), "text", begin, "elements array<bigint>", limit=500_000)
-        sets = materialize(sets.dropDuplicates(["doc_id"]), "candidate-sets")
-        both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("of_a")), "a").join(
-            sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("of_b")), "b"
-        )
+        wanted = rows_in(texts.select(F.col("doc_id").alias("node"), "text"), named, "node")
+        return map_texts(wanted, "text", begin, "elements array<bigint>", limit=500_000).dropDuplicates(["node"])
+
+    def check(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("of_a", "of_b"))
-        union = F.size("of_a") + F.size("of_b") - common
-        return both.where(common >= threshold * union).select("a", "b")
+        return pairs.where(common >= threshold * (F.size("of_a") + F.size("of_b") - common))
 
-    found = similar_groups(keyed, check)
+    found = similar_groups(keyed, fetch, check)
     groups = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("group_id"))
     members = signed.select("doc_id", "digest").join(groups, "digest")
     per_document = members.groupBy("doc_id").agg(F.min("group_id").alias("group_id"))

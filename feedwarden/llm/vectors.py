@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.llm.links import components
+from feedwarden.llm.links import components, grouped
 from feedwarden.sources.tables import read_table
 from feedwarden.storage import materialize
 
@@ -171,20 +171,13 @@ def vector_links(vectors: DataFrame, threshold: float = SIMILAR) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the vectors of each piece of work; its rows arrive one after another."""
-        current, held = None, [[], [], [], []]
-        for batch in batches:
-            for work, *row in zip(*(batch.column(c).to_pylist() for c in ("work", "id", "n", "x", "second")), strict=True):
-                if work != current:
-                    if current is not None and (found := compare(current, *held)) is not None:
-                        yield found
-                    current, held = work, [[], [], [], []]
-                for values, value in zip(held, row, strict=True):
-                    values.append(value)
-        if current is not None and (found := compare(current, *held)) is not None:
-            yield found
+        for work, ids, weights, x, second in grouped(batches):
+            if (found := compare(work[0], ids, weights, x, second)) is not None:
+                yield found
 
     dealt = placed.mapInArrow(deal, "work string, second boolean, id bigint, n bigint, x binary")
-    found = dealt.repartition("work").sortWithinPartitions("work").mapInArrow(join, "id bigint, links bigint, other bigint")
+    dealt = dealt.repartition("work").sortWithinPartitions("work")
+    found = dealt.select("work", F.col("work").alias("name"), "id", "n", "x", "second").mapInArrow(join, "id bigint, links bigint, other bigint")
     found = materialize(found, "vector-links")
 
     names = nodes.select("id", "node", "n")
