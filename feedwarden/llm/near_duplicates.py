@@ -64,7 +64,7 @@ def elements(texts: list[str], powers: Powers) -> list[np.ndarray]:
     """
     raw = [t.encode() for t in texts]
     data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
-    up, down = powers.upto(len(data) + 1)
+    up, down = powers.upto(len(data) + WORDS + 1)
     # The hash of any stretch of bytes is a difference of two running sums.
     total = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE[data] * up[: len(data)], dtype=np.uint64)))
     blank = np.concatenate(([True], _SPACE[data]))
