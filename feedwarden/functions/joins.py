@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-# Row counts already measured in this process, by plan (semantic hash) and bound.
-_checked: dict[tuple[int, int], bool] = {}
+# Checks already made in this process, by plan (semantic hash), files read and bound. A table
+# that has grown has new files, so it is counted again.
+_checked: dict[tuple[int, frozenset[str], int], bool] = {}
 
 
 def within_rows(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (counted once per plan)."""
-    key = (df.semanticHash(), max_rows)
+    key = (df.semanticHash(), frozenset(df.inputFiles()), max_rows)
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return _checked[key]

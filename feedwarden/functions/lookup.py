@@ -8,6 +8,8 @@ size is checked first; callers fall back to a join beyond the bound.
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,30 @@ def in_ranges(value: Column, ranges: list[tuple[int, int]]) -> Column:
 
 
 def range_owner_expr(value: Column, ranges: list[tuple[str, int, int]]) -> Column:
-    """Owner of the narrowest range holding ``value`` (ties by owner), else NULL."""
-    ordered = sorted(ranges, key=lambda r: (r[2] - r[1], r[0]))
-    expr = None
-    for owner, lo, hi in ordered:
-        cond = value.between(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint"))
-        expr = F.when(cond, F.lit(owner)) if expr is None else expr.when(cond, F.lit(owner))
-    return expr.otherwise(F.lit(None).cast("string")) if expr is not None else F.lit(None).cast("string")
+    """Owner of the narrowest range holding ``value`` (ties by owner), else NULL.
+
+    The ranges are cut at each other's bounds into disjoint pieces, which a tree of
+    comparisons searches by halves, so many ranges cost little more than a few.
+    """
+    bounds = sorted({b for _, lo, hi in ranges for b in (lo, hi + 1)})
+    starts: dict[int, list] = {}
+    for r in ranges:
+        starts.setdefault(r[1], []).append((r[2] - r[1], r[0], r[2]))
+    pieces: list[tuple[int, str | None]] = []  # first value of a piece, and its owner
+    active: list[tuple[int, str, int]] = []
+    for b in bounds:
+        for r in starts.get(b, []):
+            heapq.heappush(active, r)
+        while active and active[0][2] < b:
+            heapq.heappop(active)
+        pieces.append((b, active[0][1] if active else None))
+
+    def search(part: list[tuple[int, str | None]]) -> Column:
+        if len(part) == 1:
+            return F.lit(part[0][1]).cast("string")
+        middle = len(part) // 2
+        below = value < F.lit(part[middle][0]).cast("bigint")
+        return F.when(below, search(part[:middle])).otherwise(search(part[middle:]))
+
+    nothing = F.lit(None).cast("string")
+    return F.when(value >= F.lit(bounds[0]).cast("bigint"), search(pieces)).otherwise(nothing) if bounds else nothing

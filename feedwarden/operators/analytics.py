@@ -176,7 +176,7 @@ def cidr_collapse(blocks: DataFrame) -> DataFrame:
 
 def address_coverage(dedup: DataFrame, sources: DataFrame) -> DataFrame:
     """Distinct indicators and distinct covered addresses per source and over all sources."""
-    all_sources = dedup.withColumn("source", F.lit(None).cast("string"))
+    all_sources = dedup.dropDuplicates(["indicator"]).withColumn("source", F.lit(None).cast("string"))
     per_key = dedup.unionByName(all_sources).withColumn("_k", F.coalesce("source", F.lit("\u0000all")))
     m = maximal_blocks(per_key.select(F.col("_k").alias("source"), "prefix_len", "lo"))
     addrs = m.groupBy("source").agg(F.sum(ipv4.block_size(F.col("prefix_len"))).alias("n_addresses"))

@@ -5,33 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.lookup import range_owner_expr, small_rows
-from feedwarden.storage import materialize
+from feedwarden.functions.lookup import range_owner_expr
 
 
 def attribute_sids(df: DataFrame, sid_col: str, sid_ranges: DataFrame, out_col: str = "owner") -> DataFrame:
-    """Add ``out_col``: the owner of the narrowest sid range holding ``sid_col``.
+    """Add ``out_col``: the owner of the narrowest sid range holding ``sid_col``."""
+    return df.withColumn(out_col, owner_column(F.col(sid_col), sid_ranges))
 
-    A small range table becomes one CASE expression (no join). A large one is
-    range-joined and reduced per row to the narrowest match.
+
+def owner_column(sid: Column, sid_ranges: DataFrame) -> Column:
+    """Expression naming the owner of ``sid``.
+
+    The ranges are a documented configuration table, so they become part of the
+    expression and the rows need no join.
     """
-    rows = small_rows(sid_ranges.select("owner", "lo", "hi"))
-    if rows is not None:
-        ranges = [(r["owner"], r["lo"], r["hi"]) for r in rows]
-        return df.withColumn(out_col, range_owner_expr(F.col(sid_col), ranges))
-    # Row ids must not change between the two uses, so the keyed rows are pinned.
-    keyed = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    r = sid_ranges.select(F.col("owner").alias("_o"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-    j = keyed.join(r, (F.col(sid_col) >= F.col("_lo")) & (F.col(sid_col) <= F.col("_hi")), "left")
-    best = j.groupBy("_row").agg(
-        F.min_by("_o", F.struct((F.col("_hi") - F.col("_lo")).alias("w"), F.col("_o"))).alias(out_col)
-    )
-    return keyed.join(best, "_row", "left").drop("_row")
-
-
-def owner_column(sid: Column, sid_ranges: DataFrame) -> Column | None:
-    """CASE expression naming the owner of ``sid``, or None when the table is too large."""
-    rows = small_rows(sid_ranges.select("owner", "lo", "hi"))
-    if rows is None:
-        return None
+    rows = sid_ranges.select("owner", "lo", "hi").where("lo <= hi").collect()
     return range_owner_expr(sid, [(r["owner"], r["lo"], r["hi"]) for r in rows])

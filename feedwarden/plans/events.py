@@ -26,13 +26,7 @@ GROUP BY log_file, line
 
 
 def _owner_of(t: Tables):
-    def owner_of(sid):
-        expr = owner_column(sid, t.sid_ranges)
-        if expr is None:
-            raise ValueError("sid_ranges is too large to fold into an expression")
-        return expr
-
-    return owner_of
+    return lambda sid: owner_column(sid, t.sid_ranges)
 
 
 def event_log_scan(

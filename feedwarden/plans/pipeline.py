@@ -155,10 +155,7 @@ class Pipeline:
         return traffic.traffic_policy_match(self.t.traffic_records, self.policy_index)
 
     def owner_of(self, sid):
-        expr = owner_column(sid, self.t.sid_ranges)
-        if expr is None:
-            raise ValueError("sid_ranges is too large to fold into an expression")
-        return expr
+        return owner_column(sid, self.t.sid_ranges)
 
     @cached_property
     def verdicts(self) -> DataFrame:

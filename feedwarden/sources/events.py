@@ -89,11 +89,13 @@ def decode_events(lines: DataFrame) -> DataFrame:
     has the wrong JSON type, or the timestamp is not in the written format.
     Event types are not filtered here.
     """
-    text = F.trim(F.col("line"))
+    text = strip_ws(F.col("line"))
     parsed = F.from_json(F.col("line"), EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     df = lines.where(non_blank(F.col("line"))).withColumn("_j", parsed)
     shaped = text.startswith("{") & text.endswith("}")
-    ts_ok = F.coalesce(F.col("_j.timestamp").rlike(TIMESTAMP_TEXT), F.lit(False))
+    written = F.col("_j.timestamp")
+    ts = F.try_to_timestamp(written, F.lit(TIMESTAMP_FORMAT))
+    ts_ok = F.coalesce(written.rlike(TIMESTAMP_TEXT) & ts.isNotNull(), F.lit(False))
     corrupt = F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull() | ~shaped | ~ts_ok
     df = df.withColumn("corrupt", corrupt)
 
@@ -103,7 +105,7 @@ def decode_events(lines: DataFrame) -> DataFrame:
     return df.select(
         "log_file",
         "line_no",
-        field(F.try_to_timestamp(F.col("_j.timestamp"), F.lit(TIMESTAMP_FORMAT))).alias("ts"),
+        field(ts).alias("ts"),
         field(F.col("_j.event_type")).alias("event_type"),
         field(F.col("_j.flow_id")).alias("flow_id"),
         field(F.col("_j.src_ip")).alias("src_ip"),

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from feedwarden.functions.ipv4 import LEN, QUAD
 from feedwarden.functions.joins import bounded_broadcast
-from feedwarden.functions.text import body_lines
+from feedwarden.functions.text import body_lines, strip_ws
 
 CATALOGUE_ROWS = 10_000
 CANDIDATE_COLUMNS = ["payload_id", "source", "pos", "candidate"]
@@ -21,8 +21,9 @@ DEFAULT_LINK_PREFIX = "https://download.example.net"
 
 
 def _lines_without_terminator(body: Column) -> Column:
-    """Lines of a text document; a final line feed ends the last line, it does not start one."""
-    return body_lines(F.regexp_replace(body, r"\n\z", ""))
+    """Lines of a text document, none if it is empty; a final line feed does not start a line."""
+    lines = body_lines(F.regexp_replace(body, r"\n\z", ""))
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(lines)
 
 
 def with_extractor(payloads: DataFrame, sources: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def _object_field(elements: Column, key: Column) -> Column:
 def _complete_json(body: Column, opening: str) -> Column:
     """True when the trimmed document starts with ``opening`` and ends with its closing bracket."""
     closing = {"{": "}", "[": "]"}[opening]
-    t = F.trim(body)
+    t = strip_ws(body)
     return t.startswith(opening) & t.endswith(closing)
 
 
@@ -163,7 +164,6 @@ def follow_links(p: DataFrame, payloads: DataFrame, link_prefix: str = DEFAULT_L
         (F.col("attempt") == 0)
         & (F.col("extractor") == "follow_link")
         & (F.col("url") == F.col("primary_url"))
-        & F.col("body").isNotNull()
     )
     link_re = _regex_quote(link_prefix) + r'[^"\n]*\.json'
     link = F.regexp_extract(F.col("body"), link_re, 0)

@@ -17,8 +17,9 @@ from feedwarden.functions.text import strip_ws
 RULE_LINE = (
     r"^(\S+)\s+(\S+)\s+(\S+)\s+(\S+)\s+(->|<>)\s+(\S+)\s+(\S+)\s+\((.*)\)\s*$"
 )
-# One option: a run of characters other than ';' and '"', or a quoted string.
-OPTION_PIECE = r'((?:[^;"]|"[^"]*")+)'
+# One option: runs of characters other than ';' and '"', and quoted strings. Possessive, so
+# that a long option takes one step a run and not one a character.
+OPTION_PIECE = r'((?:[^;"]++|"[^"]*+")++)'
 
 RULE_COLUMNS = [
     "file",

@@ -60,7 +60,7 @@ def test_coverage_counts_overlaps_once(pipe, dedup_rows, spark):
     by = _by_source(dedup_rows)
     for source, (n_ind, n_addr) in got.items():
         rows = dedup_rows if source is None else by.get(source, [])
-        assert (n_ind, n_addr) == (len(rows), size(rows)), source
+        assert (n_ind, n_addr) == (len({r["indicator"] for r in rows}), size(rows)), source
 
 
 def test_overlap_and_similarity(pipe, dedup_rows):
