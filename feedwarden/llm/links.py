@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from feedwarden.storage import materialize
 
 PORTION = 4_000  # members of one key that are compared at once
-PARTNERS = 3  # likeliest partners of a member that are compared exactly
+PARTNERS = 3  # likeliest partners of a member that are compared exactly in the first round
+WIDEN = 4  # growth of that number from round to round, until no likely pair is left
 LIKELY = 0.62  # share of equal sketch bytes from which a pair is compared exactly
 FILTER_BITS = 27  # a membership filter takes 16 MB, whatever it holds
 
@@ -86,11 +87,12 @@ def similar_groups(
     returns the ``content`` to compare; ``check`` takes pairs (a, b) with their contents
     (of_a, of_b) and returns the similar ones.
 
-    Pairs grow with the members of a key, not with their square. First, every member
-    is compared with one leader, the member that shares most keys with others and so
-    tends to be the original of its copies. Where a key still spans several components,
-    the sketches of its members name the likeliest partners of each member in other
-    components, and these pairs are compared as well.
+    First, every member is compared with one leader, the member that shares most keys
+    with others and so tends to be the original of its copies. Where a key still spans
+    several components, the sketches of its members name the likeliest partners of each
+    member in other components. Members with further likely partners take part in the
+    next round, which compares more of them. Most copies have met by then, so few pairs
+    are built, yet in the end every likely pair was compared or lies in one component.
     """
     flat = keyed.select("node", F.explode("keys").alias("key"))
     shared = flat.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("key")
@@ -111,23 +113,31 @@ def similar_groups(
     links = links_of(pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
 
     found = components(links)
-    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = materialize(placed, "placed-members")
-    several = placed.groupBy("key").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / PORTION).cast("int").alias("portions")
-    )
-    still = placed.join(several.where("lo < hi").select("key", "portions"), "key")
-    sketches = rows_in(keyed.select("node", "sketch"), still.select("node").distinct(), "node").dropDuplicates(["node"])
-    more = links_of(likely_partners(still.join(sketches, "node")))
-    if more.isEmpty():
-        return found
-    return components(links.unionByName(more))
+    waiting, partners = members, PARTNERS
+    while True:
+        placed = waiting.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = materialize(placed, "placed-members")
+        several = placed.groupBy("key").agg(
+            F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / PORTION).cast("int").alias("portions")
+        )
+        still = placed.join(several.where("lo < hi").select("key", "portions"), "key")
+        sketches = rows_in(keyed.select("node", "sketch"), still.select("node").distinct(), "node").dropDuplicates(["node"])
+        likely = materialize(likely_partners(still.join(sketches, "node"), partners), "likely-partners")
+        more = links_of(likely.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct())
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            found = components(links)
+        unfinished = likely.where("unfinished").select("node").distinct()
+        if unfinished.isEmpty():
+            return found
+        # A pair left out had no place on either side's list, so both its members are unfinished.
+        waiting, partners = placed.select("node", "key").join(unfinished, "node", "left_semi"), partners * WIDEN
 
 
-def likely_partners(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of members of one key that look similar and lie in different components.
+def likely_partners(members: DataFrame, partners: int) -> DataFrame:
+    """Members of one key that look similar and lie in different components: ``node``, ``partner``.
 
-    Each member names its ``PARTNERS`` likeliest ones, so pairs grow with the members. A
+    Each member names its likeliest ``partners``; ``unfinished`` says that it has more. A
     key with many members is dealt out in ``portions``, two of which meet at a time.
     """
     own = F.pmod(F.xxhash64("node"), F.col("portions")).cast("int")
@@ -137,10 +147,10 @@ def likely_partners(members: DataFrame) -> DataFrame:
     )
     dealt = dealt.select(F.xxhash64("work").alias("work"), "node", "component", "sketch")
 
-    def compare(nodes: list[int], components: list[int], sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def compare(nodes: list[int], components: list[int], sketches: list[bytes]) -> list[np.ndarray]:
         node, component = np.array(nodes), np.array(components)
         sketch = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(node), -1)
-        one, two = [node[:0]], [node[:0]]
+        found = [(node[:0], node[:0], np.zeros(0, bool))]
         step = max(1, 20_000_000 // sketch.size)
         for i in range(0, len(node), step):
             equal = np.zeros((len(node[i : i + step]), len(node)), np.uint8)
@@ -149,18 +159,19 @@ def likely_partners(members: DataFrame) -> DataFrame:
             row, col = np.nonzero((equal >= LIKELY * sketch.shape[1]) & (component[i : i + step, None] != component))
             order = np.lexsort((-equal[row, col].astype(int), row))
             row, col = row[order], col[order]
-            first = np.arange(len(row)) - np.searchsorted(row, row) < PARTNERS
-            one.append(node[i + row[first]])
-            two.append(node[col[first]])
-        return np.concatenate(one), np.concatenate(two)
+            start = np.searchsorted(row, row)
+            first = np.arange(len(row)) - start < partners
+            unfinished = np.searchsorted(row, row, "right") - start > partners
+            found.append((node[i + row[first]], node[col[first]], unfinished[first]))
+        return [np.concatenate(column) for column in zip(*found, strict=True)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches):
-            a, b = compare(*rows)
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            columns = compare(*rows)
+            if len(columns[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "partner", "unfinished"])
 
-    return dealt.repartition("work").sortWithinPartitions("work").mapInArrow(run, "a bigint, b bigint").distinct()
+    return dealt.repartition("work").sortWithinPartitions("work").mapInArrow(run, "node bigint, partner bigint, unfinished boolean")
 
 
 def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
