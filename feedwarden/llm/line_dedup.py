@@ -45,8 +45,8 @@ def runs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return h ^ (h >> np.uint32(15)), np.stack([starts, ends - CHARS + 1], 1)
 
 
-def signature_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Of each line's MinHash signature, the band keys and one byte per coordinate."""
+def signature_keys(lines: list[str]) -> np.ndarray:
+    """The band keys of each line's MinHash signature."""
     hashes, bounds = runs(lines)
     flat = bounds.ravel()
     flat = flat[:-1] if flat[-1] >= len(hashes) else flat
@@ -55,7 +55,13 @@ def signature_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         least[:, i] = np.minimum.reduceat((hashes ^ _FLIP[i]) * _TURN[i], flat)[::2]
     keys = (least.reshape(-1, BANDS, ROWS) * _BAND_TURN).sum(2, dtype=np.uint64)
     keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)
-    return (keys ^ (keys >> np.uint64(29))).view(np.int64), (least >> np.uint64(8)).astype(np.uint8)
+    return (keys ^ (keys >> np.uint64(29))).view(np.int64)
+
+
+def run_sets(lines: list[str]) -> list[np.ndarray]:
+    """The distinct hashed runs of each line."""
+    hashes, bounds = runs(lines)
+    return [np.unique(hashes[a:b]) for a, b in bounds.tolist()]
 
 
 def similar(a: str, b: str, threshold: float) -> bool:
@@ -84,11 +90,11 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     lines = text_lines(docs)
 
     def sign(values: list[str]) -> list[pa.Array]:
-        keys, sketch = signature_keys(values)
+        keys = signature_keys(values)
         offsets = np.arange(len(values) + 1, dtype=np.int32) * BANDS
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())), pa.array([r.tobytes() for r in sketch], pa.binary())]
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))]
 
-    signed = map_texts(lines, "line", lambda: sign, "keys array<bigint>, sketch binary", limit=_PIECE)
+    signed = map_texts(lines, "line", lambda: sign, "keys array<bigint>", limit=_PIECE)
     signed = materialize(signed.withColumnRenamed("line_id", "node"), "line-signatures")
 
     def fetch(nodes: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILAR) -> DataFrame:
 
         return pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a bigint, b bigint")
 
-    found = similar_groups(signed, fetch, check)
+    found = similar_groups(signed, fetch, check, run_sets, threshold)
     # Groups of one text need no union: only texts with a similar partner change their id.
     marked = signed.select("doc_id", "line_no", "node").join(found, "node", "left")
     marked = marked.select("doc_id", "line_no", F.col("node").alias("line_id"), F.coalesce("component", "node").alias("group_id"))

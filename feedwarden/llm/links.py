@@ -9,13 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from feedwarden.storage import materialize
 
-PORTION = 4_000  # members of one key that are compared at once
-PARTNERS = 3  # likeliest partners of a member that are compared exactly in the first round
-WIDEN = 4  # growth of that number from round to round, until no likely pair is left
-LIKELY = 0.62  # share of equal sketch bytes from which a pair is compared exactly
+PORTION = 1_500  # members of one key that are compared at once with another portion
+PORTION_SIZE = 1_000_000  # elements or characters of such a portion
+RARE = 32  # members up to which an element's pairs are counted one by one
 FILTER_BITS = 27  # a membership filter takes 16 MB, whatever it holds
 
 
@@ -78,21 +78,25 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def similar_groups(
-    keyed: DataFrame, fetch: Callable[[DataFrame], DataFrame], check: Callable[[DataFrame], DataFrame]
+    keyed: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    check: Callable[[DataFrame], DataFrame],
+    as_sets: Callable[[list], list[np.ndarray]],
+    threshold: float,
 ) -> DataFrame:
     """Components of items that share a key and pass ``check``: ``node``, ``component``.
 
-    ``keyed`` has ``node`` (a number), ``keys`` (an array of numbers) and ``sketch``, one
-    byte for each coordinate of the signature. ``fetch`` takes a table of ``node`` and
-    returns the ``content`` to compare; ``check`` takes pairs (a, b) with their contents
-    (of_a, of_b) and returns the similar ones.
-
-    First, every member is compared with one leader, the member that shares most keys
-    with others and so tends to be the original of its copies. Where a key still spans
-    several components, the sketches of its members name the likeliest partners of each
-    member in other components. Members with further likely partners take part in the
-    next round, which compares more of them. Most copies have met by then, so few pairs
-    are built, yet in the end every likely pair was compared or lies in one component.
+    ``keyed`` has ``node`` (a number) and ``keys`` (an array of numbers). ``fetch`` takes a
+    table of ``node`` and returns the ``content`` to compare; ``check`` takes pairs (a, b)
+    with their contents (of_a, of_b) and returns the similar ones. ``as_sets`` turns
+    contents into arrays of distinct numbers, whose Jaccard similarity has to reach
+    ``threshold``.
+
+    First, every member of a key is compared with one leader, the member that shares most
+    keys with others and so tends to be the original of its copies. Where a key still
+    spans several components, all its members in different components are compared, inside
+    tasks of bounded size that return only the pairs needed to connect them. So rows grow
+    with the members of a key, not with their square, and no link between components is lost.
     """
     flat = keyed.select("node", F.explode("keys").alias("key"))
     shared = flat.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("key")
@@ -113,65 +117,87 @@ def similar_groups(
     links = links_of(pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
 
     found = components(links)
-    waiting, partners = members, PARTNERS
-    while True:
-        placed = waiting.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        placed = materialize(placed, "placed-members")
-        several = placed.groupBy("key").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / PORTION).cast("int").alias("portions")
-        )
-        still = placed.join(several.where("lo < hi").select("key", "portions"), "key")
-        sketches = rows_in(keyed.select("node", "sketch"), still.select("node").distinct(), "node").dropDuplicates(["node"])
-        likely = materialize(likely_partners(still.join(sketches, "node"), partners), "likely-partners")
-        more = links_of(likely.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct())
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            found = components(links)
-        unfinished = likely.where("unfinished").select("node").distinct()
-        if unfinished.isEmpty():
-            return found
-        # A pair left out had no place on either side's list, so both its members are unfinished.
-        waiting, partners = placed.select("node", "key").join(unfinished, "node", "left_semi"), partners * WIDEN
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = materialize(placed, "placed-members")
+    several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    still = placed.join(several.select("key"), "key").join(contents.toDF("node", "content"), "node")
+    more = links_of(connecting_pairs(materialize(still, "open-members"), as_sets, threshold))
+    if more.isEmpty():
+        return found
+    return components(links.unionByName(more))
 
 
-def likely_partners(members: DataFrame, partners: int) -> DataFrame:
-    """Members of one key that look similar and lie in different components: ``node``, ``partner``.
+def connecting_pairs(members: DataFrame, as_sets: Callable[[list], list[np.ndarray]], threshold: float) -> DataFrame:
+    """Similar pairs (a, b) that connect the components of each key's ``members``.
 
-    Each member names its likeliest ``partners``; ``unfinished`` says that it has more. A
-    key with many members is dealt out in ``portions``, two of which meet at a time.
+    ``members`` has ``key``, ``node``, ``component`` and ``content``. A key with many or
+    large members is dealt out in portions, two of which meet at a time.
     """
-    own = F.pmod(F.xxhash64("node"), F.col("portions")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("portions") - 1))
-    dealt = members.withColumn("own", own).withColumn("other", other).select(
-        F.struct("key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")).alias("work"), "node", "component", "sketch"
-    )
-    dealt = dealt.select(F.xxhash64("work").alias("work"), "node", "component", "sketch")
-
-    def compare(nodes: list[int], components: list[int], sketches: list[bytes]) -> list[np.ndarray]:
-        node, component = np.array(nodes), np.array(components)
-        sketch = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(node), -1)
-        found = [(node[:0], node[:0], np.zeros(0, bool))]
-        step = max(1, 20_000_000 // sketch.size)
-        for i in range(0, len(node), step):
-            equal = np.zeros((len(node[i : i + step]), len(node)), np.uint8)
-            for column in sketch.T:
-                equal += column[i : i + step, None] == column
-            row, col = np.nonzero((equal >= LIKELY * sketch.shape[1]) & (component[i : i + step, None] != component))
-            order = np.lexsort((-equal[row, col].astype(int), row))
-            row, col = row[order], col[order]
-            start = np.searchsorted(row, row)
-            first = np.arange(len(row)) - start < partners
-            unfinished = np.searchsorted(row, row, "right") - start > partners
-            found.append((node[i + row[first]], node[col[first]], unfinished[first]))
-        return [np.concatenate(column) for column in zip(*found, strict=True)]
+    size = F.size("content") if isinstance(members.schema["content"].dataType, ArrayType) else F.length("content")
+    portions = F.ceil(F.greatest(F.count("*") / PORTION, F.sum(size) / PORTION_SIZE, F.lit(1))).cast("int")
+    dealt = members.join(members.groupBy("key").agg(portions.alias("portions")), "key")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("portions")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
+    work = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    dealt = dealt.select(work.alias("work"), "node", "component", "content")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in grouped(batches):
-            columns = compare(*rows)
-            if len(columns[0]):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "partner", "unfinished"])
-
-    return dealt.repartition("work").sortWithinPartitions("work").mapInArrow(run, "node bigint, partner bigint, unfinished boolean")
+        for nodes, in_component, held in grouped(batches):
+            label = np.unique(in_component, return_inverse=True)[1]
+            if not label.any():
+                continue
+            i, j = similar_pairs(as_sets(held), threshold, label)
+            node = np.array(nodes)
+            at = spanning(label[i], label[j])
+            a, b = node[i[at]], node[j[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    return dealt.repartition("work").sortWithinPartitions("work").mapInArrow(run, "a bigint, b bigint").distinct()
+
+
+def similar_pairs(sets: list[np.ndarray], threshold: float, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of sets with different labels whose Jaccard similarity reaches ``threshold``."""
+    n = len(sets)
+    size = np.array([len(s) for s in sets], np.float32)
+    element, owner = np.concatenate(sets), np.repeat(np.arange(n), size.astype(int))
+    order = np.argsort(element, kind="stable")
+    element, owner = element[order], owner[order]
+    _, place, count = np.unique(element, return_inverse=True, return_counts=True)
+    common = np.zeros((n, n), np.float32)
+    rare = count[place] <= RARE
+    few, of = element[rare], owner[rare]
+    for gap in range(1, RARE):
+        same = few[gap:] == few[:-gap]
+        if not same.any():
+            break
+        np.add.at(common, (of[:-gap][same], of[gap:][same]), 1)
+    # Elements of many sets: the products of their columns count the common ones.
+    column = (np.cumsum(count > RARE) - 1)[place[~rare]]
+    of = owner[~rare]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+        lo, hi = np.searchsorted(column, [start, start + 1024])
+        has = np.zeros((n, 1024), np.float32)
+        has[of[lo:hi], column[lo:hi] - start] = 1
+        common += has @ has.T
+    alike = common * (1 + threshold) >= threshold * (size[:, None] + size) - 1e-3
+    alike &= label[:, None] != label
+    return np.nonzero(np.triu(alike, 1))
+
+
+def spanning(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Positions of edges (a, b) that suffice to connect what all edges connect."""
+    top = int(max(a.max(initial=0), b.max(initial=0))) + 1
+    first = np.unique(np.minimum(a, b) * top + np.maximum(a, b), return_index=True)[1]
+    root, kept = list(range(top)), []
+    for at, x, y in zip(first.tolist(), a[first].tolist(), b[first].tolist(), strict=True):
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        while root[y] != y:
+            root[y] = y = root[root[y]]
+        if x != y:
+            root[x] = y
+            kept.append(at)
+    return kept
 
 
 def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:

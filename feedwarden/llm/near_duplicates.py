@@ -163,19 +163,18 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILAR) -> DataFr
         def sign(values: list[str]) -> list[pa.Array]:
             sets = elements(values, powers)
             signature = signatures(sets, BANDS * ROWS)
-            sketch = pa.array([r.astype(np.uint8).tobytes() for r in signature], pa.binary())
             digest = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             offsets = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
-            return [pa.array(digest, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(band_keys(signature).ravel())), sketch]
+            return [pa.array(digest, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(band_keys(signature).ravel()))]
 
         return sign
 
-    signed = materialize(map_texts(texts, "text", start, "digest bigint, keys array<bigint>, sketch binary", limit=500_000), "signatures")
+    signed = materialize(map_texts(texts, "text", start, "digest bigint, keys array<bigint>", limit=500_000), "signatures")
     # Documents with equal sets are one node, so copies cost nothing from here on.
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = materialize(nodes, "distinct-documents")
     keyed = signed.join(nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-    keyed = keyed.select(F.col("doc_id").alias("node"), "keys", "sketch").where("digest <> 0")
+    keyed = keyed.select(F.col("doc_id").alias("node"), "keys").where("digest <> 0")
 
     def fetch(named: DataFrame) -> DataFrame:
         def begin():
@@ -189,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILAR) -> DataFr
         common = F.size(F.array_intersect("of_a", "of_b"))
         return pairs.where(common >= threshold * (F.size("of_a") + F.size("of_b") - common))
 
-    found = similar_groups(keyed, fetch, check)
+    found = similar_groups(keyed, fetch, check, lambda held: [np.array(s, np.int64) for s in held], threshold)
     groups = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("group_id"))
     members = signed.select("doc_id", "digest").join(groups, "digest")
     per_document = members.groupBy("doc_id").agg(F.min("group_id").alias("group_id"))

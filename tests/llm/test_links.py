@@ -1,19 +1,36 @@
-"""Grouping from shared keys when the true partner is not among the likeliest ones."""
+"""Grouping from shared keys: no link between components may be lost."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from feedwarden.llm.links import similar_groups
+from feedwarden.llm import links
 
 
-def test_links_beyond_the_likeliest_partners_are_found(spark):
-    # All sixty items look alike by sketch, but each is similar to one other item only.
-    rows = [(i, [7], bytes(range(40))) for i in range(60)]
-    keyed = spark.createDataFrame(rows, "node bigint, keys array<bigint>, sketch binary")
-    out = similar_groups(
+def jaccard(a, b):
+    return len(set(a) & set(b)) / len(set(a) | set(b))
+
+
+def test_links_that_no_leader_sees_are_found(spark, monkeypatch):
+    # Sixty items share one key, but each is similar to one other item only.
+    monkeypatch.setattr(links, "PORTION", 25)
+    keyed = spark.createDataFrame([(i, [7]) for i in range(60)], "node bigint, keys array<bigint>")
+    out = links.similar_groups(
         keyed,
-        lambda nodes: nodes.withColumn("content", F.col("node") % 30),
+        lambda nodes: nodes.withColumn("content", F.array(F.col("node") % 30)),
         lambda pairs: pairs.where("of_a = of_b"),
+        lambda held: [np.array(s) for s in held],
+        0.8,
     )
     assert {r.node: r.component for r in out.collect()} == {i: i % 30 for i in range(60)}
+
+
+def test_similar_pairs_equal_brute_force():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 40, 60)
+    sets = [np.unique(np.where(rng.random(60) < rng.uniform(0, 0.2), rng.integers(0, 1 << 40, 60), base)) for _ in range(90)]
+    label = np.arange(90) // 2
+    i, j = links.similar_pairs(sets, 0.8, label)
+    expected = {(a, b) for a in range(90) for b in range(a + 1, 90) if label[a] != label[b] and jaccard(sets[a], sets[b]) >= 0.8}
+    assert set(zip(i.tolist(), j.tolist(), strict=True)) == expected and expected
