@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.timeutil import utc_day, utc_hour
-from feedwarden.sources.events import FLOW_SCHEMA, decode_events, distinct_lines
+from feedwarden.sources.events import FLOW_SCHEMA, decode_events
 
 LATE_LIMIT_US = 5 * 60 * 1_000_000
 
 
 def unique_valid_events(lines: DataFrame, types: tuple[str, ...]) -> DataFrame:
     """Decoded, non-corrupt events of ``types``, each distinct (log_file, line) once."""
-    once = distinct_lines(lines).select("log_file", "line_no", "line")
-    d = decode_events(once)
-    return d.where(~F.col("corrupt") & F.col("event_type").isin(*types))
+    valid = decode_events(lines).where(~F.col("corrupt") & F.col("event_type").isin(*types))
+    return valid.drop("line_no", "corrupt", "raw").distinct()
 
 
 def alert_summary_by_signature(events: DataFrame, owner_of) -> DataFrame:

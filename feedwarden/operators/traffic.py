@@ -19,6 +19,8 @@ wildcard key.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -256,8 +258,8 @@ def index_block_lengths(index: DataFrame) -> list[int]:
 def match_rules(records: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
     """Every (record, rule) pair where the rule's header holds the record.
 
-    With ``how="left"`` every probe row is kept, unmatched ones with NULL rule
-    columns, so a later aggregation still sees every record. The index is
+    With ``how="left"`` every record keeps one more row, that of its wildcard probe,
+    with NULL rule columns if unmatched, so a later aggregation sees every record. The index is
     size-checked before it is broadcast.
     """
     probed = _probed(records, index_block_lengths(index))
@@ -277,7 +279,10 @@ def match_rules(records: DataFrame, index: DataFrame, how: str = "inner") -> Dat
 
 def _join_index(probed: DataFrame, idx: DataFrame, how: str) -> DataFrame:
     cond = (probed.plen == idx.plen) & (probed.key == idx.key) & _header_holds()
-    return probed.join(idx, cond, how).drop("plen", "key", "_src", "_dst", "_proto", "_app")
+    pairs = probed.join(idx, cond, how)
+    if how == "left":
+        pairs = pairs.where(idx.sid.isNotNull() | (probed.plen == ANY_BLOCK))
+    return pairs.drop("plen", "key", "_src", "_dst", "_proto", "_app")
 
 
 def indicator_block_index(dedup: DataFrame) -> DataFrame:
@@ -323,37 +328,27 @@ def traffic_policy_match(records: DataFrame, policy_index: DataFrame) -> DataFra
 # ---------------------------------------------------------------- verdicts
 
 
-# A candidate rule packed into one long so that "pass before drop, then file
-# priority, then sid" is a plain min() with a fixed-width aggregation buffer.
-_SID_BITS = 40
-_PRIO_BITS = 22
-_MAX_PRIO = (1 << _PRIO_BITS) - 1
-
-
-def check_packable(index: DataFrame) -> None:
-    """Fail early if sids or file priorities exceed the packed candidate layout."""
-    row = index.agg(F.max("sid").alias("s"), F.min("sid").alias("s0"), F.max("file_priority").alias("p")).collect()[0]
-    if row["s"] is not None and (row["s"] >= (1 << _SID_BITS) or row["s0"] < 0):
-        raise ValueError("rule ids outside 0 .. 2^40-1 cannot be ranked")
-    if row["p"] is not None and row["p"] >= _MAX_PRIO:
-        raise ValueError("file priorities must be below 2^22")
+# A candidate rule as one decimal number, so that "pass before drop, then file priority,
+# then sid" is a plain min() with a fixed-width aggregation buffer. There is room for
+# every bigint sid and every int priority.
+_INT_SPAN = 1 << 31
+_DROP = 1 << 33
+_SID_SPAN = Decimal(10**20)
+_SID_SHIFT = Decimal(1 << 63)
 
 
 def candidate_code() -> Column:
     """Packed (action rank, file priority, sid) of a deciding match, NULL otherwise."""
-    rank = F.when(F.col("action") == "pass", 0).otherwise(1).cast("bigint")
-    prio = F.coalesce(F.col("file_priority"), F.lit(_MAX_PRIO)).cast("bigint")
-    code = F.shiftleft(rank, _SID_BITS + _PRIO_BITS) + F.shiftleft(prio, _SID_BITS) + F.col("sid")
+    rank = F.when(F.col("action") == "pass", F.lit(0)).otherwise(F.lit(_DROP)).cast("bigint")
+    prio = F.coalesce(F.col("file_priority").cast("bigint"), F.lit(_INT_SPAN)) + F.lit(_INT_SPAN)
+    code = (rank + prio).cast("decimal(11,0)") * F.lit(_SID_SPAN) + (F.col("sid").cast("decimal(20,0)") + F.lit(_SID_SHIFT))
     return F.when(F.col("sid").isNotNull() & F.col("action").isin("pass", "drop"), code)
 
 
 def decode_verdict(code: Column) -> tuple[Column, Column]:
     """(action, sid) of a packed candidate; a NULL code is a default pass."""
-    action = F.when(code.isNull(), "pass").when(
-        F.shiftright(code, _SID_BITS + _PRIO_BITS) == 0, "pass"
-    ).otherwise("drop")
-    sid = F.when(code.isNotNull(), code.bitwiseAND((1 << _SID_BITS) - 1))
-    return action, sid
+    action = F.when(code >= F.lit(_SID_SPAN * _DROP), "drop").otherwise("pass")
+    return action, (code % F.lit(_SID_SPAN) - F.lit(_SID_SHIFT)).cast("bigint")
 
 
 def record_rule_summary(records: DataFrame, index: DataFrame) -> DataFrame:
@@ -372,20 +367,25 @@ def record_rule_summary(records: DataFrame, index: DataFrame) -> DataFrame:
     return per_record.select("record_id", "ts", "src_ip", sid.alias("sid"), "matched_sids")
 
 
-def traffic_verdict(records: DataFrame, index: DataFrame, owner_of, columns: list[str]) -> DataFrame:
+def traffic_verdict(
+    records: DataFrame, index: DataFrame, owner_of, columns: list[str], with_matches: bool = False
+) -> DataFrame:
     """One verdict per distinct record; no deciding match means pass with sid NULL.
 
     Raw records (repeated deliveries included) are matched as they are read;
     grouping on the record's own columns, which are identical across copies,
     both removes the copies and picks the deciding rule, so the plan has a
-    single shuffle. ``owner_of`` maps a sid column to its owner column.
+    single shuffle. ``owner_of`` maps a sid column to its owner column. With
+    ``with_matches`` the column ``matched_sids`` lists every rule that holds the record.
     """
     match_cols = ["src_ip", "dest_ip", "src_port", "dest_port", "proto", "app_proto"]
     carried = list(dict.fromkeys(["record_id", *columns, *match_cols]))
-    deciding = index.where(F.col("action").isin("pass", "drop"))
-    matched = match_rules(records.select(*carried), deciding, how="left")
-    best = matched.groupBy(*carried).agg(F.min(candidate_code()).alias("_code"))
+    rules = index if with_matches else index.where(F.col("action").isin("pass", "drop"))
+    matched = match_rules(records.select(*carried), rules, how="left")
+    found = [F.collect_set("sid").alias("matched_sids")] if with_matches else []
+    best = matched.groupBy(*carried).agg(F.min(candidate_code()).alias("_code"), *found)
     action, sid = decode_verdict(F.col("_code"))
-    return best.select(*columns, action.alias("action"), sid.alias("sid")).withColumn(
+    extra = ["matched_sids"] if with_matches else []
+    return best.select(*columns, action.alias("action"), sid.alias("sid"), *extra).withColumn(
         "source", owner_of(F.col("sid"))
     )

@@ -138,9 +138,7 @@ class Pipeline:
 
     @cached_property
     def verdict_index(self) -> DataFrame:
-        index = self.ioc_index.unionByName(self.policy_index)
-        traffic.check_packable(index)
-        return index
+        return self.ioc_index.unionByName(self.policy_index)
 
     @cached_property
     def distinct_traffic(self) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,33 +17,16 @@ CORRUPT = "_corrupt_record"
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}[+-]\d{4}$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSZ"
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("action", T.StringType()),
-        T.StructField("gid", T.LongType()),
-        T.StructField("signature_id", T.LongType()),
-        T.StructField("rev", T.LongType()),
-        T.StructField("signature", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("severity", T.LongType()),
-    ]
-)
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("flow_id", T.LongType()),
-        T.StructField("in_iface", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("src_ip", T.StringType()),
-        T.StructField("src_port", T.IntegerType()),
-        T.StructField("dest_ip", T.StringType()),
-        T.StructField("dest_port", T.IntegerType()),
-        T.StructField("proto", T.StringType()),
-        T.StructField("app_proto", T.StringType()),
-        T.StructField("alert", ALERT_SCHEMA),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
+# Text fields are read as variants, which still tell a string from a number.
+EVENT_SCHEMA = f"""
+    timestamp string, flow_id bigint, event_type variant, src_ip variant, src_port int,
+    dest_ip variant, dest_port int, proto variant, app_proto variant,
+    alert struct<action: variant, signature_id: bigint, signature: variant, category: variant>,
+    {CORRUPT} string
+"""
+TEXT_FIELDS = [
+    "event_type", "src_ip", "dest_ip", "proto", "app_proto", "alert.action", "alert.signature", "alert.category"
+]
 FLOW_SCHEMA = T.StructType(
     [
         T.StructField(
@@ -90,34 +76,42 @@ def decode_events(lines: DataFrame) -> DataFrame:
     Event types are not filtered here.
     """
     text = strip_ws(F.col("line"))
-    parsed = F.from_json(F.col("line"), EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.col("line"), EVENT_SCHEMA, options)
     df = lines.where(non_blank(F.col("line"))).withColumn("_j", parsed)
-    shaped = text.startswith("{") & text.endswith("}")
+    # Followed by a second element, one complete object makes an array of two.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    shaped = text.startswith("{") & text.endswith("}") & F.coalesce(alone, F.lit(False))
+    kinds = [F.coalesce(F.schema_of_variant(F.col(f"_j.{f}")), F.lit("VOID")) for f in TEXT_FIELDS]
+    typed = reduce(and_, [kind.isin("STRING", "VOID") for kind in kinds])
     written = F.col("_j.timestamp")
     ts = F.try_to_timestamp(written, F.lit(TIMESTAMP_FORMAT))
     ts_ok = F.coalesce(written.rlike(TIMESTAMP_TEXT) & ts.isNotNull(), F.lit(False))
-    corrupt = F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull() | ~shaped | ~ts_ok
+    corrupt = F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull() | ~shaped | ~typed | ~ts_ok
     df = df.withColumn("corrupt", corrupt)
 
     def field(expr):
         return F.when(~F.col("corrupt"), expr)
 
+    def text_field(name):
+        return field(F.try_variant_get(F.col(f"_j.{name}"), "$", "string"))
+
     return df.select(
         "log_file",
         "line_no",
         field(ts).alias("ts"),
-        field(F.col("_j.event_type")).alias("event_type"),
+        text_field("event_type").alias("event_type"),
         field(F.col("_j.flow_id")).alias("flow_id"),
-        field(F.col("_j.src_ip")).alias("src_ip"),
+        text_field("src_ip").alias("src_ip"),
         field(F.col("_j.src_port")).alias("src_port"),
-        field(F.col("_j.dest_ip")).alias("dest_ip"),
+        text_field("dest_ip").alias("dest_ip"),
         field(F.col("_j.dest_port")).alias("dest_port"),
-        field(F.col("_j.proto")).alias("proto"),
-        field(F.col("_j.app_proto")).alias("app_proto"),
-        field(F.col("_j.alert.action")).alias("alert_action"),
+        text_field("proto").alias("proto"),
+        text_field("app_proto").alias("app_proto"),
+        text_field("alert.action").alias("alert_action"),
         field(F.col("_j.alert.signature_id")).alias("signature_id"),
-        field(F.col("_j.alert.signature")).alias("signature"),
-        field(F.col("_j.alert.category")).alias("category"),
+        text_field("alert.signature").alias("signature"),
+        text_field("alert.category").alias("category"),
         "corrupt",
         F.when(F.col("corrupt"), F.col("line")).alias("raw"),
         "line",
