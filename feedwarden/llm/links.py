@@ -16,25 +16,24 @@ from feedwarden.storage import materialize
 PORTION = 1_500  # members of one key that are compared at once with another portion
 PORTION_SIZE = 1_000_000  # elements or characters of such a portion
 RARE = 32  # members up to which an element's pairs are counted one by one
-FILTER_BITS = 27  # a membership filter takes 16 MB, whatever it holds
+BUNDLE = 500  # members of small groups that are compared in one go
+FILTER_BITS = 27  # a membership filter has at most two million words, whatever it holds
 
 
 def likely_in(df: DataFrame, keys: DataFrame, key: str, name: str = "_likely") -> DataFrame:
     """Add ``name``: false only where ``key`` certainly is not among ``keys``.
 
-    The filter is a bitmap of fixed size over hashed keys, so it can always be
-    broadcast. It spares the rows it rules out a shuffle; the more keys it holds, the
-    fewer rows it rules out, but a real join after it keeps the result exact.
+    The filter is a bitmap of fixed size over hashed keys, kept as words of 64 bits, so
+    it can always be broadcast. It spares the rows it rules out a shuffle; the more keys
+    it holds, the fewer rows it rules out, but a real join after it keeps the result exact.
     """
     slot = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << FILTER_BITS))
-    bitmap = keys.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bitmap")
-    )
-    at = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring(F.col("_bitmap"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10)
-    is_set = F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1
-    joined = df.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("_bucket"), "left")
-    return joined.withColumn(name, F.coalesce(is_set, F.lit(False))).drop("_bucket", "_bitmap")
+    word, bit = F.shiftright(slot, 6), slot.bitwiseAND(63).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    joined = df.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.getbit("_bits", bit) == 1
+    return joined.withColumn(name, F.coalesce(is_set, F.lit(False))).drop("_word", "_bits")
 
 
 def rows_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -119,8 +118,12 @@ def similar_groups(
     found = components(links)
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed, "placed-members")
-    several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    still = placed.join(several.select("key"), "key").join(contents.toDF("node", "content"), "node")
+    # Two members have met already, and keys with the same members need only one of them.
+    spread = placed.groupBy("key").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")
+    )
+    several = spread.where("lo < hi and n > 2").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
+    still = placed.join(several, "key").join(contents.toDF("node", "content"), "node")
     more = links_of(connecting_pairs(materialize(still, "open-members"), as_sets, threshold))
     if more.isEmpty():
         return found
@@ -142,12 +145,12 @@ def connecting_pairs(members: DataFrame, as_sets: Callable[[list], list[np.ndarr
     dealt = dealt.select(work.alias("work"), "node", "component", "content")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, in_component, held in grouped(batches):
+        for group, node, in_component, held in bundles(grouped(batches)):
             label = np.unique(in_component, return_inverse=True)[1]
-            if not label.any():
-                continue
-            i, j = similar_pairs(as_sets(held), threshold, label)
-            node = np.array(nodes)
+            # Elements are told apart by group, so members of different groups share none.
+            turn = np.random.default_rng(0).integers(0, 1 << 63, group[-1] + 1, np.uint64)
+            sets = [s.astype(np.uint64) ^ turn[g] for s, g in zip(as_sets(held), group, strict=True)]
+            i, j = similar_pairs(sets, threshold, label)
             at = spanning(label[i], label[j])
             a, b = node[i[at]], node[j[at]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
@@ -200,11 +203,44 @@ def spanning(a: np.ndarray, b: np.ndarray) -> list[int]:
     return kept
 
 
+def bundles(groups: Iterator[list[list]]) -> Iterator[tuple[list, np.ndarray, np.ndarray, list]]:
+    """Members with their group's number, several small groups at a time.
+
+    Groups within one component are left out. The number of common elements is worked
+    out for all members of a bundle at once, which for small groups costs far less than
+    one by one.
+    """
+    number, group, nodes, components, contents, size = 0, [], [], [], [], 0
+    for node, component, content in groups:
+        if min(component) == max(component):
+            continue
+        own_size = sum(map(len, content))
+        if group and (len(node) > RARE or len(group) + len(node) > BUNDLE or size + own_size > PORTION_SIZE):
+            yield group, np.array(nodes), np.array(components), contents
+            number, group, nodes, components, contents, size = 0, [], [], [], [], 0
+        group += [number] * len(node)
+        nodes += node
+        components += component
+        contents += content
+        size += own_size
+        number += 1
+    if group:
+        yield group, np.array(nodes), np.array(components), contents
+
+
+def values_of(column: pa.Array) -> list:
+    """The values of a column; lists of numbers come as NumPy arrays."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    flat, at = column.values.to_numpy(), column.offsets.to_numpy().tolist()
+    return [flat[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
 def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
     """The rows of each value of the first column, which arrive one after another, as lists by column."""
     current, held = None, None
     for batch in batches:
-        columns = [c.to_pylist() for c in batch.columns]
+        columns = [values_of(c) for c in batch.columns]
         keys = columns[0]
         start = 0
         while start < len(keys):

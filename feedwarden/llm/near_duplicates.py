@@ -188,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILAR) -> DataFr
         common = F.size(F.array_intersect("of_a", "of_b"))
         return pairs.where(common >= threshold * (F.size("of_a") + F.size("of_b") - common))
 
-    found = similar_groups(keyed, fetch, check, lambda held: [np.array(s, np.int64) for s in held], threshold)
+    found = similar_groups(keyed, fetch, check, list, threshold)
     groups = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("group_id"))
     members = signed.select("doc_id", "digest").join(groups, "digest")
     per_document = members.groupBy("doc_id").agg(F.min("group_id").alias("group_id"))

@@ -20,7 +20,7 @@ def test_links_that_no_leader_sees_are_found(spark, monkeypatch):
         keyed,
         lambda nodes: nodes.withColumn("content", F.array(F.col("node") % 30)),
         lambda pairs: pairs.where("of_a = of_b"),
-        lambda held: [np.array(s) for s in held],
+        list,
         0.8,
     )
     assert {r.node: r.component for r in out.collect()} == {i: i % 30 for i in range(60)}
