@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.llm.batches import map_texts
+from feedwarden.llm.batches import map_texts, pieces
 from feedwarden.llm.links import rows_in, similar_groups
 from feedwarden.sources.tables import read_table
 from feedwarden.storage import materialize
@@ -51,17 +51,42 @@ def signature_keys(lines: list[str]) -> np.ndarray:
     flat = bounds.ravel()
     flat = flat[:-1] if flat[-1] >= len(hashes) else flat
     least = np.empty((len(lines), BANDS * ROWS), np.uint64)
+    turned = np.empty_like(hashes)
     for i in range(BANDS * ROWS):
-        least[:, i] = np.minimum.reduceat((hashes ^ _FLIP[i]) * _TURN[i], flat)[::2]
+        np.multiply(np.bitwise_xor(hashes, _FLIP[i], out=turned), _TURN[i], out=turned)
+        least[:, i] = np.minimum.reduceat(turned, flat)[::2]
     keys = (least.reshape(-1, BANDS, ROWS) * _BAND_TURN).sum(2, dtype=np.uint64)
     keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)
     return (keys ^ (keys >> np.uint64(29))).view(np.int64)
 
 
+def numbered_runs(lines: list[str]) -> np.ndarray:
+    """The distinct hashed runs of all lines, sorted, each below its line's number in the upper 32 bits."""
+    hashes, bounds = runs(lines)
+    counts = bounds[:, 1] - bounds[:, 0]
+    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), counts)
+    # A line's runs lie one after another; the few between two lines belong to none.
+    at = np.arange(len(owner)) + np.repeat(bounds[:, 0] - np.cumsum(counts) + counts, counts)
+    both = np.sort(owner << np.uint64(32) | hashes[at])
+    return both[np.append(True, both[1:] != both[:-1])]
+
+
 def run_sets(lines: list[str]) -> list[np.ndarray]:
     """The distinct hashed runs of each line."""
-    hashes, bounds = runs(lines)
-    return [np.unique(hashes[a:b]) for a, b in bounds.tolist()]
+    numbered = numbered_runs(lines)
+    ends = np.searchsorted(numbered, np.arange(1, len(lines), dtype=np.uint64) << np.uint64(32))
+    return np.split(numbered.astype(np.uint32), ends)
+
+
+def maybe_similar(a: list[str], b: list[str], threshold: float) -> np.ndarray:
+    """False for lines whose hashed runs already show that they are not similar.
+
+    Two runs may share a hash by chance, so a line pair gets two common runs of grace.
+    """
+    one, two = numbered_runs(a), numbered_runs(b)
+    merged = np.sort(np.concatenate([one, two]))
+    sizes, common = (np.bincount((x >> np.uint64(32)).astype(np.int64), minlength=len(a)) for x in (merged, merged[1:][merged[1:] == merged[:-1]]))
+    return (common + 2) * (1 + threshold) >= threshold * sizes
 
 
 def similar(a: str, b: str, threshold: float) -> bool:
@@ -104,8 +129,11 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     def check(pairs: DataFrame) -> DataFrame:
         def compare(batches):
             for batch in batches:
-                both = zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist(), strict=True)
-                yield batch.select(["a", "b"]).filter(pa.array([similar(x, y, threshold) for x, y in both], pa.bool_()))
+                a, b = batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()
+                for start, end in pieces(a):
+                    maybe = maybe_similar(a[start:end], b[start:end], threshold).tolist()
+                    same = [m and similar(x, y, threshold) for m, x, y in zip(maybe, a[start:end], b[start:end], strict=True)]
+                    yield batch.select(["a", "b"]).slice(start, end - start).filter(pa.array(same, pa.bool_()))
 
         return pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a bigint, b bigint")
 

@@ -173,7 +173,7 @@ def similar_pairs(sets: list[np.ndarray], threshold: float, label: np.ndarray) -
         same = few[gap:] == few[:-gap]
         if not same.any():
             break
-        np.add.at(common, (of[:-gap][same], of[gap:][same]), 1)
+        np.add.at(common.reshape(-1), of[:-gap][same] * n + of[gap:][same], np.float32(1))
     # Elements of many sets: the products of their columns count the common ones.
     column = (np.cumsum(count > RARE) - 1)[place[~rare]]
     of = owner[~rare]

@@ -42,6 +42,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct numbers of ``x``, which is not empty; faster than np.unique on short arrays."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])]
+
+
 class Powers:
     """Powers of the hash base and of its inverse, grown as needed."""
 
@@ -78,7 +84,7 @@ def elements(texts: list[str], powers: Powers) -> list[np.ndarray]:
     found = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if b - a >= WORDS:
-            found.append(np.unique(mix(full[a : b - WORDS + 1])))
+            found.append(distinct(mix(full[a : b - WORDS + 1])))
         else:
             found.append(mix(np.sum(word[a:b] * up[1 : b - a + 1], keepdims=True)) if b > a else word[:0])
     return found
