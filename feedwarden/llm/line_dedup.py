@@ -143,8 +143,12 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     marked = marked.select("doc_id", "line_no", F.col("node").alias("line_id"), F.coalesce("component", "node").alias("group_id"))
     marked = materialize(marked, "placed-lines")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
-    first = marked.groupBy("group_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return marked.join(first, "group_id").where(place != F.col("first")).select("doc_id", "line_no", "line_id", "group_id").distinct()
+    first = marked.groupBy("group_id").agg(F.min(place).alias("first")).select(
+        F.col("group_id").alias("_group"), F.col("first.doc_id").alias("_doc"), F.col("first.line_no").alias("_line")
+    )
+    # The place is part of the key, so the lines of a large group are spread over all tasks.
+    is_first = (F.col("group_id") == F.col("_group")) & F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("line_no") == F.col("_line"))
+    return marked.join(first, is_first, "left_anti").select("doc_id", "line_no", "line_id", "group_id").distinct()
 
 
 def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
