@@ -1,6 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-A line is the set of its runs of nine characters. MinHash signatures of these sets are
+A line is the set of its runs of five characters, so that a changed character or a short
+added word leaves a line of 60 characters similar to its original. MinHash signatures of these sets are
 cut into short bands, so that few similar pairs are missed; lines that share a band
 are compared by exact Jaccard similarity; linked lines form components, and one line
 of each component stays where it is.
@@ -18,7 +19,7 @@ from feedwarden.llm.links import rows_in, similar_groups
 from feedwarden.sources.tables import read_table
 from feedwarden.storage import materialize
 
-CHARS = 9  # characters in a run
+CHARS = 5  # characters in a run
 SIMILAR = 0.8
 BANDS, ROWS = 10, 4  # a pair at 0.8 shares a band with probability 0.995
 _PIECE = 50_000  # characters worked on at once, small enough for the processor's cache
@@ -38,7 +39,7 @@ def runs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum([len(p) for p in padded])
     starts = np.append(0, ends[:-1])
     h = chars * np.uint32(0x9E3779B1)
-    for gap, turn in ((1, 0x85EBCA6B), (2, 0xC2B2AE35), (4, 0x27D4EB2F)):  # runs of 2, 4 and 8
+    for gap, turn in ((1, 0x85EBCA6B), (2, 0xC2B2AE35)):  # runs of 2 and 4
         h = (h[:-gap] ^ (h[:-gap] >> np.uint32(15))) * np.uint32(turn) + h[gap:]
     h = (h[:-1] ^ (h[:-1] >> np.uint32(13))) * np.uint32(0x165667B1) + chars[CHARS - 1 :] * np.uint32(0x2545F491)
     h = (h ^ (h >> np.uint32(16))) * np.uint32(0x7FEB352D)

@@ -57,4 +57,4 @@ def test_hashed_runs_rule_out_no_similar_line():
     assert all(m or not line_dedup.similar(x, y, 0.8) for m, x, y in zip(maybe, a, b, strict=True))
     assert not maybe[6]
     sets = line_dedup.run_sets(lines)
-    assert [len(s) for s in sets] == [len({x[i : i + 9] for i in range(max(1, len(x) - 8))}) for x in lines]
+    assert [len(s) for s in sets] == [len({x[i : i + 5] for i in range(max(1, len(x) - 4))}) for x in lines]
