@@ -7,8 +7,9 @@ that element, the least density on its path from ``body`` is the limit above whi
 ancestor still belongs to the article, which brings back a heading or introduction
 that stands beside the main column.
 
-Navigation, page headers and footers, side notes, forms, scripts, and elements whose
-class or id names an advert, notice, menu or comment section never count as text.
+Navigation, page headers and footers, side notes, forms and scripts never count as text.
+An element whose class, id or role names an advert, notice, menu or comment section is
+left out as well, unless it holds the main text: wrappers often carry such names.
 """
 
 from __future__ import annotations
@@ -29,14 +30,21 @@ LEFT_OUT = frozenset(
     "script style noscript template head title nav footer aside form button select textarea option dialog menu "
     "iframe object svg canvas audio video".split()
 )
-# Words in a class, id or role that mark an element as no article text.
+# Words in a class, id or role that mark an element as no article text. What the first ones
+# name can be longer than the article; what the others name is short, or wraps the article.
 MARKS = frozenset(
-    "ad ads adbox advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies "
-    "consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login nav navbar navigation "
-    "menu breadcrumb breadcrumbs sidebar sidenav aside widget related recommended recommendations share sharing "
-    "social comment comments disqus reply replies respond discussion footer masthead toolbar pagination pager "
-    "complementary contentinfo search".split()
+    "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent "
+    "gdpr notice notices alert popup modal overlay newsletter subscribe signup login related recommended "
+    "recommendations comment comments disqus reply replies respond discussion".split()
 )
+LAYOUT_MARKS = frozenset(
+    "banner nav navbar navigation menu breadcrumb breadcrumbs sidebar sidenav aside widget share sharing social "
+    "footer masthead toolbar pagination pager complementary contentinfo search".split()
+)
+# Names that tell what an element has beside it or is built with, not what it is.
+BESIDE = re.compile(r"\b(?:no|with|without|has)[-_]+[a-z]+|\bcomments?[-_]+(?:open|closed)|\belementor-widget\b")
+MAIN_SHARE = 0.25  # of a page's unlinked characters: an element with as many may hold the main text
+PARAGRAPH = 140  # characters; a page with fewer outside an element has its text in there
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements inside a block; all others start and end a block.
 INLINE = frozenset(
@@ -51,10 +59,11 @@ CONTAINERS = frozenset("html body article main section div ul ol dl table tbody
 class Node:
     """An element: its place in the tree and in the list of text runs."""
 
-    __slots__ = ("tag", "parent", "skip", "link", "first", "last", "chars", "link_chars", "tags", "link_tags", "score")
+    __slots__ = ("tag", "parent", "skip", "marks", "link", "first", "last", "chars", "link_chars", "tags", "link_tags", "score")
 
     def __init__(self, tag: str, parent: Node | None, skip: bool, first: int):
         self.tag, self.parent, self.skip, self.first, self.last = tag, parent, skip, first, first
+        self.marks: frozenset[str] | None = None  # the list that has a word of its name
         self.link = tag == "a" or (parent is not None and parent.link)
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.score = 0.0
@@ -79,11 +88,12 @@ class Page(HTMLParser):
             self.open.tags += tag != "br"
             return
         skip = self.open.skip or tag in LEFT_OUT or (tag == "header" and not self._inside("article", "main"))
-        if not skip and tag not in ("article", "main"):
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            skip = bool(names) and not MARKS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
-            skip = skip or any(k == "hidden" for k, _ in attrs)
+        skip = skip or (tag not in ("article", "main") and any(k == "hidden" for k, _ in attrs))
         self.open = Node(tag, self.open, skip, len(self.runs))
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        if names and not skip:
+            words = re.split(r"[^a-z]+", BESIDE.sub(" ", names.lower()))
+            self.open.marks = next((m for m in (MARKS, LAYOUT_MARKS) if not m.isdisjoint(words)), None)
         self.nodes.append(self.open)
 
     def handle_endtag(self, tag: str) -> None:
@@ -130,11 +140,39 @@ class Page(HTMLParser):
             if last is node:
                 return
 
+    def _leave_out_marked(self) -> None:
+        """Leave out the elements with a marked name that do not hold the main text."""
+        for marks in (MARKS, LAYOUT_MARKS):
+            if not any(n.marks is marks for n in self.nodes):
+                continue
+            plain = {n: 0 if n.skip else n.chars - n.link_chars for n in self.nodes}
+            for node in reversed(self.nodes[1:]):
+                plain[node.parent] += plain[node]
+            total = plain[self.nodes[0]]
+            stories = [n for n in self.nodes if n.tag in ("article", "main") and n.marks is not MARKS and plain[n] >= max(MAIN_SHARE * total, 1)]
+            around = set()
+            for node in stories:
+                while node.parent and node.parent not in around:
+                    node = node.parent
+                    around.add(node)
+            for node in self.nodes[1:]:
+                if node.parent.skip:
+                    node.skip = True
+                elif node.marks is marks and node.tag not in ("article", "main") and node not in around:
+                    if marks is LAYOUT_MARKS:
+                        node.skip = plain[node] < max(MAIN_SHARE * total, 1)
+                    else:
+                        node.skip = bool(stories) or total - plain[node] >= PARAGRAPH or plain[node] < PARAGRAPH
+        for node in self.nodes:
+            if node.skip and not node.parent.skip:
+                self.runs[node.first : node.last] = [" " if r == " " else "" for r in self.runs[node.first : node.last]]
+
     def main_text(self) -> str:
         """The text of the densest part, white space joined to single spaces."""
         while self.open:
             self.open.last = len(self.runs)
             self.open = self.open.parent
+        self._leave_out_marked()
         root = self.nodes[0]
         for node in reversed(self.nodes[1:]):  # children come after their parents
             if not node.skip:
