@@ -5,7 +5,8 @@ links hold. An element's score is the sum of the densities of its children, so i
 highest for the element that holds the many dense blocks of an article. Starting from
 that element, the least density on its path from ``body`` is the limit above which an
 ancestor still belongs to the article, which brings back a heading or introduction
-that stands beside the main column.
+that stands beside the main column. An enclosing <article> or <main> is taken whole, and
+parts beside it that are above the limit, such as further articles of a story, are added.
 
 Navigation, page headers and footers, side notes, forms and scripts never count as text.
 An element whose class, id or role names an advert, notice, menu or comment section is
@@ -195,11 +196,18 @@ class Page(HTMLParser):
         while path[-1].parent:
             path.append(path[-1].parent)
         limit = min(density.get(n, math.inf) for n in path)
-        whole = next((n for n in path if n.tag in ("article", "main")), None)
-        if whole is None:
-            inner = [n for n in path if n.parent and density.get(n, 0) > limit]
-            whole = inner[-1] if inner else best
-        return " ".join("".join(self.runs[whole.first : whole.last]).split())
+        inner = [n for n in path if n.parent and density.get(n, 0) > limit]
+        whole = next((n for n in path if n.tag in ("article", "main")), inner[-1] if inner else best)
+        first, last = whole.first, whole.last
+        # Other parts of the text stand beside this one or beside an element around it.
+        around = set(path[path.index(whole) :])
+        for node, dense in density.items():
+            if node.parent in around and node not in around and node.parent is not whole:
+                own_text = node.tag == "article" and node.chars > 2 * node.link_chars
+                if node.chars and (dense > limit or own_text or node.tag == "h1"):
+                    part = node.parent if node.parent.tag in ("article", "main") else node
+                    first, last = min(first, part.first), max(last, part.last)
+        return " ".join("".join(self.runs[first:last]).split())
 
     @staticmethod
     def _density(node: Node, root: Node) -> float:
