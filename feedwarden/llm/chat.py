@@ -1,11 +1,9 @@
 """Turn conversations into training examples, one for each assistant reply.
 
-The example of a reply is the conversation up to that reply, and only the reply is
-trainable. Examples of one conversation are prefixes of each other, so their text is
-stored once: one row per turn holds the turn as it is formatted, where it starts, and
-the number of the example whose target it is. An example is the rows of its
-conversation up to its target, on end (``example_texts``). The table therefore grows
-with the conversations and not with the square of their length.
+The example of a reply is the conversation up to and with that reply, and only the reply
+is trainable. Every example is written out with all its turns, so the examples of a
+conversation grow with the square of its length. They are written by the task that
+holds the conversation and are never shuffled.
 
 A turn is written ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a
 line break. ``<|`` inside a role or text is written ``<\\|``, and every ``<``, any
@@ -19,8 +17,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedwarden.llm.batches import PIECE_CHARS
 
 START, END = "<|im_start|>", "<|im_end|>"
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.S)
@@ -38,64 +39,61 @@ def unescape(value: str) -> str:
 
 
 def reply_examples(turns: DataFrame) -> DataFrame:
-    """One row per turn, in a form that holds one example for every assistant reply.
+    """One row for every assistant reply, with all turns before it.
 
-    Columns: ``conv_id``; ``position`` (1, 2, ...); ``example``, the number of the
-    example whose target this turn is, null for other turns; ``segment``, the
-    formatted turn; ``context_chars``, the characters before it in its conversation;
-    ``loss_start`` and ``loss_end``, the trainable characters of ``segment`` (equal if
-    none).
+    Columns: ``conv_id``; ``example`` (1, 2, ... in each conversation); ``text``, the
+    formatted turns; ``loss_start`` and ``loss_end``, the trainable characters of ``text``.
+    Turns that no reply follows belong to no example; they come last, as one row whose
+    ``example`` is null and which has nothing to train. The rows of a conversation stand
+    together in one partition, in this order.
 
     Turns follow ``turn``, nulls last, then role and text. Null roles and texts are
     empty; rows with a null ``conv_id`` form one conversation; repeated rows are
-    repeated turns. A conversation without a reply gives rows but no example.
+    repeated turns.
     """
     role = F.coalesce(F.col("role"), F.lit(""))
     text = F.coalesce(F.col("text"), F.lit(""))
     head = F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(_LINE_BREAK)), F.lit("\n"))
-    body = escape(text)
-    is_reply = role == "assistant"
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "_role", "_text")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    segments = turns.select(
-        "conv_id",
-        "turn",
-        role.alias("_role"),
-        text.alias("_text"),
-        F.concat(head, body, F.lit(END + "\n")).alias("segment"),
-        F.length(head).alias("loss_start"),
-        F.when(is_reply, F.length(head) + F.length(body)).otherwise(F.length(head)).alias("loss_end"),
-        is_reply.alias("_reply"),
-    )
-    return segments.select(
-        "conv_id",
-        F.row_number().over(order).alias("position"),
-        F.when(F.col("_reply"), F.sum(F.col("_reply").cast("bigint")).over(so_far)).alias("example"),
-        "segment",
-        (F.sum(F.length("segment").cast("bigint")).over(so_far) - F.length("segment")).alias("context_chars"),
-        "loss_start",
-        "loss_end",
+    ordered = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).repartition("conv_id")
+    ordered = ordered.sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
+    segments = ordered.select(
+        "conv_id", F.concat(head, escape(text), F.lit(END + "\n")).alias("segment"), F.length(head).alias("head"), (role == "assistant").alias("reply")
     )
+    added = StructType.fromDDL("example bigint, text string, loss_start bigint, loss_end bigint")
+    schema = StructType([turns.schema["conv_id"], *added.fields])
+    tail = len(END) + 1
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current: object = write  # no conversation yet
+        context, rest, example = "", [], 0
+        rows: list[tuple] = []
+        size, kind = 0, pa.int64()
 
-def example_texts(segments: DataFrame) -> DataFrame:
-    """Write every example out: ``conv_id``, ``example``, ``text``, ``loss_start``, ``loss_end``.
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            types = [kind, pa.int64(), pa.string(), pa.int64(), pa.int64()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names=schema.names)
 
-    The result is as large as the examples together, the square of a conversation's
-    length, so filter ``segments`` to the conversations in hand first.
-    """
-    target = segments.where("example is not null").select(
-        F.col("conv_id").alias("_conv"), F.col("example").alias("_example"), F.col("position").alias("_last"),
-        (F.col("context_chars") + F.col("loss_start")).alias("_start"),
-        (F.col("context_chars") + F.col("loss_end")).alias("_end"),
-    )
-    parts = segments.join(target, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("position") <= F.col("_last")))
-    ordered = F.array_sort(F.collect_list(F.struct("position", "segment")))
-    return parts.groupBy("conv_id", F.col("_example").alias("example")).agg(
-        F.array_join(F.transform(ordered, lambda s: s["segment"]), "").alias("text"),
-        F.first("_start").alias("loss_start"),
-        F.first("_end").alias("loss_end"),
-    )
+        for batch in batches:
+            kind = batch.schema.field(0).type
+            for conv, segment, start, reply in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if conv != current:
+                    if rest:
+                        rows.append((current, None, "".join(rest), 0, 0))
+                    current, context, rest, example = conv, "", [], 0
+                rest.append(segment)
+                if reply:
+                    context, rest, example = "".join([context, *rest]), [], example + 1
+                    rows.append((conv, example, context, len(context) - len(segment) + start, len(context) - tail))
+                    size += len(context)
+                    if size > PIECE_CHARS:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+        if rest:
+            rows.append((current, None, "".join(rest), 0, 0))
+        if rows:
+            yield batch_of(rows)
+
+    return segments.mapInArrow(write, schema)
 
 
 DIGEST_COLUMNS = (
@@ -103,43 +101,42 @@ DIGEST_COLUMNS = (
 )
 
 
-def conversation_digests(segments: DataFrame) -> DataFrame:
-    """Read the formatted rows back and sum up each conversation.
+def conversation_digests(examples: DataFrame) -> DataFrame:
+    """Read the examples back, in the order ``reply_examples`` gives them, and sum up each conversation.
 
     Per conversation: number of turns; digest of every role and text as read back;
     characters and digest of all trainable text; characters of all its examples
-    together. A conversation streams through its task turn by turn, so its length
-    does not matter for memory.
+    together. Each turn is read from the first example that has it.
     """
-    rows = segments.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    rows = rows.select("conv_id", "example", "segment", "context_chars", "loss_start", "loss_end")
+    rows = examples.select("conv_id", "example", "text", "loss_start", "loss_end")
     names = [c.split()[0] for c in DIGEST_COLUMNS.split(", ")]
     types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: object = run  # no conversation yet
         done: list[tuple] = []
-        n = loss = chars = 0
+        n = loss = chars = seen = 0
         turns = trained = hashlib.sha256()
 
         def result() -> tuple:
             return current, n, turns.hexdigest(), loss, trained.hexdigest(), chars
 
         for batch in batches:
-            for conv, example, segment, before, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for conv, example, written, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if conv != current:
                     if current is not run:
                         done.append(result())
-                    current, n, loss, chars = conv, 0, 0, 0
+                    current, n, loss, chars, seen = conv, 0, 0, 0, 0
                     turns, trained = hashlib.sha256(), hashlib.sha256()
-                for role, text in _TURN.findall(segment):
+                for role, text in _TURN.findall(written, seen if example is not None else 0):
                     n += 1
                     turns.update(f"{unescape(role.replace(_LINE_BREAK, '\n'))}\n{unescape(text)}\n".encode())
                 if example is not None:
-                    reply = unescape(segment[start:end])
+                    reply = unescape(written[start:end])
                     loss += len(reply)
                     trained.update(reply.encode())
-                    chars += before + len(segment)
+                    seen = len(written)
+                    chars += seen
             if done:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types)], names=names)
                 done = []

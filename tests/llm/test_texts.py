@@ -95,8 +95,8 @@ def test_chat_examples_read_back(spark):
         (2, None, "user", None), (2, 0, None, "x"), (3, 0, "as\nsistant", "y"),
     ]
     turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
-    segments = chat.reply_examples(turns)
-    out = {r.conv_id: r for r in chat.conversation_digests(segments).collect()}
+    examples = chat.reply_examples(turns)
+    out = {r.conv_id: r for r in chat.conversation_digests(examples).collect()}
 
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
@@ -105,12 +105,24 @@ def test_chat_examples_read_back(spark):
     assert (out[1].loss_chars, out[1].loss_sha256) == (len(hostile) + 2, digest(hostile + "b\n"))
     assert out[2].turns_sha256 == digest("\nx\n" + "user\n\n") and out[2].loss_chars == 0
     assert out[3].turns_sha256 == digest("as\nsistant\ny\n")
-    texts = {r.example: r for r in chat.example_texts(segments.where("conv_id = 1")).collect()}
+    texts = {r.example: r for r in examples.where("conv_id = 1").collect()}
     assert sorted(texts) == [1, 2] and texts[2].text.startswith(texts[1].text)
     assert texts[2].text[texts[2].loss_start : texts[2].loss_end] == "b\n"
     assert out[1].formatted_chars == sum(len(t.text) for t in texts.values())
 
 
+def test_every_reply_has_an_example_with_all_turns_before_it(spark):
+    # Made-up turns.
+    rows = [(c, t, "assistant" if t % 2 else "user", f"text {c} {t}") for c in (1, 2) for t in range(7)]
+    out = chat.reply_examples(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    written = {(r.conv_id, r.example): r for r in out}
+    assert len(out) == 8 and set(written) == {(c, e) for c in (1, 2) for e in (1, 2, 3, None)}
+    for (conv, example), r in written.items():
+        turns = [x for x in rows if x[0] == conv and (x[1] < 2 * example if example else x[1] == 6)]
+        assert r.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in turns)
+        assert r.text[r.loss_start : r.loss_end] == (turns[-1][3] if example else "")
+
+
 def test_quality_network_learns_and_scores_any_text():
     good, bad = [prose(i) for i in range(80)], [prose(i).replace(" ", "## ") for i in range(80, 160)]
     net = quality_model.train(good[:60] + bad[:60], np.repeat([1.0, 0.0], 60))
