@@ -48,6 +48,6 @@ def number_rows(
     # One row per (group, Spark partition) that holds rows of the group.
     offsets = bounded_broadcast(offsets.select(*group_cols, "_pid", "_offset", "_first"))
     numbered = placed.join(offsets, [*group_cols, "_pid"]).withColumn(
-        name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int")
+        name, F.col("_offset") + F.col("_local") - F.col("_first") + 1
     )
     return numbered.drop("_mid", "_pid", "_local", "_offset", "_first")
