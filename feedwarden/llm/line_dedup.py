@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.llm.batches import map_texts, pieces
-from feedwarden.llm.links import rows_in, similar_groups
+from feedwarden.llm.links import rows_in, similar_groups, sketches
 from feedwarden.sources.tables import read_table
 from feedwarden.storage import materialize
 
 CHARS = 5  # characters in a run
 SIMILAR = 0.8
-BANDS, ROWS = 10, 4  # a pair at 0.8 shares a band with probability 0.995
+BANDS, ROWS = 14, 5  # a pair at 0.8 shares a band with probability 0.996
 _PIECE = 50_000  # characters worked on at once, small enough for the processor's cache
 
 _RANDOM = np.random.default_rng(20)
@@ -46,8 +46,8 @@ def runs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return h ^ (h >> np.uint32(15)), np.stack([starts, ends - CHARS + 1], 1)
 
 
-def signature_keys(lines: list[str]) -> np.ndarray:
-    """The band keys of each line's MinHash signature."""
+def signature_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The band keys of each line's MinHash signature, and its sketch."""
     hashes, bounds = runs(lines)
     flat = bounds.ravel()
     flat = flat[:-1] if flat[-1] >= len(hashes) else flat
@@ -58,7 +58,7 @@ def signature_keys(lines: list[str]) -> np.ndarray:
         least[:, i] = np.minimum.reduceat(turned, flat)[::2]
     keys = (least.reshape(-1, BANDS, ROWS) * _BAND_TURN).sum(2, dtype=np.uint64)
     keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)
-    return (keys ^ (keys >> np.uint64(29))).view(np.int64)
+    return (keys ^ (keys >> np.uint64(29))).view(np.int64), sketches(least)
 
 
 def numbered_runs(lines: list[str]) -> np.ndarray:
@@ -116,11 +116,11 @@ def repeated_lines(docs: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     lines = text_lines(docs)
 
     def sign(values: list[str]) -> list[pa.Array]:
-        keys = signature_keys(values)
+        keys, sketch = signature_keys(values)
         offsets = np.arange(len(values) + 1, dtype=np.int32) * BANDS
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))]
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())), pa.array(sketch)]
 
-    signed = map_texts(lines, "line", lambda: sign, "keys array<bigint>", limit=_PIECE)
+    signed = map_texts(lines, "line", lambda: sign, "keys array<bigint>, sketch bigint", limit=_PIECE)
     signed = materialize(signed.withColumnRenamed("line_id", "node"), "line-signatures")
 
     def fetch(nodes: DataFrame) -> DataFrame:
@@ -157,10 +157,13 @@ def remove_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
     All documents and columns stay; a document may end up with an empty text.
     """
-    gone = removed.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_gone"))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(docs.columns)
+    places = F.collect_set(F.struct("line_no", "line_id"))
+    gone = removed.groupBy(F.col("doc_id").alias("id")).agg(places.alias("gone"))
+    joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
+    # The line's own hash is compared too, so rows that share an id lose only lines that repeat.
+    kept = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("gone", F.struct(i.alias("line_no"), F.xxhash64(line).alias("line_id"))))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*(text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

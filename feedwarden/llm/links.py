@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,6 +16,10 @@ from feedwarden.storage import materialize
 PORTION = 1_500  # members of one key that are compared at once with another portion
 PORTION_SIZE = 1_000_000  # elements or characters of such a portion
 RARE = 32  # members up to which an element's pairs are counted one by one
+SKETCH_PORTION = 20_000  # members of one key whose sketches are compared at once with another portion
+# Sketches are 64 bits, one from each of 64 MinHash coordinates. Of two items at similarity 0.8 they
+# differ in 6.4 bits on average, and in more than this many with a probability of about 0.0007.
+SKETCH_BITS = 14
 BUNDLE = 500  # members of small groups that are compared in one go
 FILTER_BITS = 27  # a membership filter has at most two million words, whatever it holds
 
@@ -48,6 +52,12 @@ def rows_not_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return marked.where("not _likely").unionByName(doubtful).drop("_likely")
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """One bit from each of the first 64 coordinates of every signature, as one number."""
+    bits = np.packbits((signature[:, :64] & 1).astype(bool), axis=1, bitorder="little")
+    return bits.view(np.int64)[:, 0]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b): ``node`` and ``component``, its least node.
 
@@ -85,35 +95,39 @@ def similar_groups(
 ) -> DataFrame:
     """Components of items that share a key and pass ``check``: ``node``, ``component``.
 
-    ``keyed`` has ``node`` (a number) and ``keys`` (an array of numbers). ``fetch`` takes a
-    table of ``node`` and returns the ``content`` to compare; ``check`` takes pairs (a, b)
-    with their contents (of_a, of_b) and returns the similar ones. ``as_sets`` turns
-    contents into arrays of distinct numbers, whose Jaccard similarity has to reach
+    ``keyed`` has ``node`` (a number), ``keys`` (an array of numbers) and ``sketch`` (see
+    ``SKETCH_BITS``). ``fetch`` takes a table of ``node`` and returns the ``content`` to compare; ``check`` takes
+    pairs (a, b) with their contents (of_a, of_b) and returns the similar ones. ``as_sets``
+    turns contents into arrays of distinct numbers, whose Jaccard similarity has to reach
     ``threshold``.
 
     First, every member of a key is compared with one leader, the member that shares most
     keys with others and so tends to be the original of its copies. Where a key still
-    spans several components, all its members in different components are compared, inside
-    tasks of bounded size that return only the pairs needed to connect them. So rows grow
-    with the members of a key, not with their square, and no link between components is lost.
+    spans several components, its members in different components are compared, inside
+    tasks of bounded size that return only the pairs needed to connect them. Items that
+    merely happen to share a key are told apart by their sketches, so contents are
+    only fetched for items that have a likely partner.
     """
-    flat = keyed.select("node", F.explode("keys").alias("key"))
-    shared = flat.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("key")
+    flat = keyed.select("node", "sketch", F.explode("keys").alias("key"))
+    # Short hashes of the nodes are enough to see that a key has several.
+    short = F.hash("node")
+    shared = flat.groupBy("key").agg(F.min(short).alias("lo"), F.max(short).alias("hi")).where("lo < hi").select("key")
     shared = materialize(shared, "shared-keys")
     members = materialize(rows_in(flat, shared, "key").distinct(), "key-members")
-    contents = materialize(fetch(members.select("node").distinct()), "contents")
-
-    def links_of(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(contents.toDF("a", "of_a"), "a").join(contents.toDF("b", "of_b"), "b")
-        return materialize(check(both).select("a", "b"), "links")
 
     sizes = members.groupBy("key").agg(F.count("*").alias("n"))
     ties = members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("ties"))
     leaders = members.join(ties, "node").groupBy("key").agg(
-        F.max_by("node", F.struct(F.col("ties"), -F.col("node"))).alias("leader")
+        F.max_by(F.struct("node", "sketch"), F.struct(F.col("ties"), -F.col("node"))).alias("leader")
     )
-    pairs = members.join(leaders, "key").where("node <> leader")
-    links = links_of(pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+    likely = F.bit_count(F.col("sketch").bitwiseXOR(F.col("leader.sketch"))) <= SKETCH_BITS
+    pairs = members.join(leaders, "key").where((F.col("node") != F.col("leader.node")) & likely)
+    pairs = pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
+    pairs = materialize(pairs.distinct(), "likely-pairs")
+    named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    contents = materialize(fetch(named), "contents")
+    both = pairs.join(contents.toDF("a", "of_a"), "a").join(contents.toDF("b", "of_b"), "b")
+    links = materialize(check(both).select("a", "b"), "links")
 
     found = components(links)
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -123,13 +137,47 @@ def similar_groups(
         F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")
     )
     several = spread.where("lo < hi and n > 2").groupBy("n", "who").agg(F.min("key").alias("key")).select("key")
-    still = placed.join(several, "key").join(contents.toDF("node", "content"), "node")
-    more = links_of(connecting_pairs(materialize(still, "open-members"), as_sets, threshold))
+    still = materialize(with_likely_partner(placed.join(several, "key")), "open-members")
+    contents = fetch(still.select("node").distinct()).toDF("of", "content")
+    still = still.join(contents, F.col("node") == F.col("of")).drop("of")
+    more = materialize(connecting_pairs(materialize(still, "open-contents"), as_sets, threshold), "links")
     if more.isEmpty():
         return found
     return components(links.unionByName(more))
 
 
+def in_portions(members: DataFrame, portions: Column) -> DataFrame:
+    """``members`` behind the ``work`` they take part in: every two portions of a key meet in one piece.
+
+    ``portions`` is an aggregate that says into how many portions a key's members are dealt.
+    """
+    dealt = members.join(members.groupBy("key").agg(F.ceil(portions).cast("int").alias("portions")), "key")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("portions")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
+    work = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    return dealt.select(work.alias("work"), *members.columns).repartition("work").sortWithinPartitions("work")
+
+
+def with_likely_partner(members: DataFrame) -> DataFrame:
+    """The ``members`` (key, node, component, sketch) whose sketch is close to one of another component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, node, component, sketch in grouped(batches):
+            label, bits = np.array(component), np.array(sketch)
+            near = np.zeros(len(node), bool)
+            step = max(1, 4_000_000 // len(node))
+            for start in range(0, len(node), step):
+                part = slice(start, start + step)
+                close = np.bitwise_count(bits[part, None] ^ bits) <= SKETCH_BITS
+                near[part] = (close & (label[part, None] != label)).any(1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(c)[near], pa.int64()) for c in (key, node, component)], names=["key", "node", "component"]
+            )
+
+    dealt = in_portions(members.select("key", "node", "component", "sketch"), F.count("*") / SKETCH_PORTION)
+    return dealt.mapInArrow(run, "key bigint, node bigint, component bigint").distinct()
+
+
 def connecting_pairs(members: DataFrame, as_sets: Callable[[list], list[np.ndarray]], threshold: float) -> DataFrame:
     """Similar pairs (a, b) that connect the components of each key's ``members``.
 
@@ -137,12 +185,8 @@ def connecting_pairs(members: DataFrame, as_sets: Callable[[list], list[np.ndarr
     large members is dealt out in portions, two of which meet at a time.
     """
     size = F.size("content") if isinstance(members.schema["content"].dataType, ArrayType) else F.length("content")
-    portions = F.ceil(F.greatest(F.count("*") / PORTION, F.sum(size) / PORTION_SIZE, F.lit(1))).cast("int")
-    dealt = members.join(members.groupBy("key").agg(portions.alias("portions")), "key")
-    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("portions")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
-    work = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    dealt = dealt.select(work.alias("work"), "node", "component", "content")
+    portions = F.greatest(F.count("*") / PORTION, F.sum(size) / PORTION_SIZE, F.lit(1))
+    dealt = in_portions(members.select("key", "node", "component", "content"), portions).drop("key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, node, in_component, held in bundles(grouped(batches)):
@@ -155,7 +199,7 @@ def connecting_pairs(members: DataFrame, as_sets: Callable[[list], list[np.ndarr
             a, b = node[i[at]], node[j[at]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    return dealt.repartition("work").sortWithinPartitions("work").mapInArrow(run, "a bigint, b bigint").distinct()
+    return dealt.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def similar_pairs(sets: list[np.ndarray], threshold: float, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

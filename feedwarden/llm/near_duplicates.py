@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.llm.batches import map_texts
-from feedwarden.llm.links import rows_in, rows_not_in, similar_groups
+from feedwarden.llm.links import rows_in, rows_not_in, similar_groups, sketches
 from feedwarden.sources.tables import read_table
 from feedwarden.storage import materialize
 
@@ -171,16 +171,17 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILAR) -> DataFr
             signature = signatures(sets, BANDS * ROWS)
             digest = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             offsets = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
-            return [pa.array(digest, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(band_keys(signature).ravel()))]
+            keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(band_keys(signature).ravel()))
+            return [pa.array(digest, pa.int64()), keys, pa.array(sketches(signature))]
 
         return sign
 
-    signed = materialize(map_texts(texts, "text", start, "digest bigint, keys array<bigint>", limit=500_000), "signatures")
+    signed = materialize(map_texts(texts, "text", start, "digest bigint, keys array<bigint>, sketch bigint", limit=500_000), "signatures")
     # Documents with equal sets are one node, so copies cost nothing from here on.
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = materialize(nodes, "distinct-documents")
     keyed = signed.join(nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-    keyed = keyed.select(F.col("doc_id").alias("node"), "keys").where("digest <> 0")
+    keyed = keyed.select(F.col("doc_id").alias("node"), "keys", "sketch").where("digest <> 0")
 
     def fetch(named: DataFrame) -> DataFrame:
         def begin():

@@ -15,7 +15,7 @@ def jaccard(a, b):
 def test_links_that_no_leader_sees_are_found(spark, monkeypatch):
     # Sixty items share one key, but each is similar to one other item only.
     monkeypatch.setattr(links, "PORTION", 25)
-    keyed = spark.createDataFrame([(i, [7]) for i in range(60)], "node bigint, keys array<bigint>")
+    keyed = spark.createDataFrame([(i, [7], 0) for i in range(60)], "node bigint, keys array<bigint>, sketch bigint")
     out = links.similar_groups(
         keyed,
         lambda nodes: nodes.withColumn("content", F.array(F.col("node") % 30)),
@@ -38,7 +38,7 @@ def test_similar_pairs_equal_brute_force():
 
 def test_members_of_many_small_groups_meet_only_their_own(spark):
     # Key k holds items 3k, 3k + 1 and 3k + 2; the last two are alike, and so are the firsts of all keys.
-    keyed = spark.createDataFrame([(i, [i // 3]) for i in range(90)], "node bigint, keys array<bigint>")
+    keyed = spark.createDataFrame([(i, [i // 3], 0) for i in range(90)], "node bigint, keys array<bigint>, sketch bigint")
     out = links.similar_groups(
         keyed,
         lambda nodes: nodes.withColumn("content", F.array(F.when(F.col("node") % 3 == 0, -1).otherwise(F.floor(F.col("node") / 3)))),
