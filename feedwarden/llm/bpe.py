@@ -34,8 +34,9 @@ _LOOSE_SPACE = re.compile(r" (?!\S)").search
 _BEFORE_WORD = re.compile(r"(?= \S)").split
 
 _NONE = np.iinfo(np.int64).max  # rank of a pair that cannot be merged
-_CELLS = 1 << 20  # tree leaves held at once
-_REMEMBERED = 600_000  # distinct stretches kept per task
+_CELLS = 1 << 18  # tree leaves held at once
+_PIECE = 1_000_000  # characters encoded at once
+_REMEMBERED = 300_000  # distinct stretches kept per task
 
 
 def byte_characters() -> dict[str, int]:
@@ -240,14 +241,16 @@ def encode(docs: DataFrame, folder: str | None = None, text: str = "text", keep_
 
         return work
 
-    return map_texts(docs, text, start, "token_ids array<int>", keep_text=keep_text)
+    return map_texts(docs, text, start, "token_ids array<int>", limit=_PIECE, keep_text=keep_text)
 
 
 def decode(encoded: DataFrame, folder: str | None = None, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the column ``text``: the bytes of all tokens on end, read as UTF-8.
 
-    Bytes that are no valid UTF-8 become U+FFFD. A null or empty list gives "".
+    Bytes that are no valid UTF-8 become U+FFFD. A null or empty list gives "". An
+    existing column of that name is replaced.
     """
+    encoded = encoded.drop(text)
     data = encoded.sparkSession.sparkContext.broadcast(model_bytes(VOCABULARY, folder))
     schema = StructType([*encoded.schema.fields, StructField(text, StringType())])
 
