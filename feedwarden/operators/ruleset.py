@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,13 @@ def rule_filter_protocols(merged: DataFrame, app_protocols: DataFrame) -> DataFr
     return merged.join(off, F.lower(merged.proto) == off._off, "left_anti")
 
 
-def rule_resolve_variables(merged: DataFrame, resolved_groups: DataFrame) -> DataFrame:
-    """Numeric ranges for each rule's four address and port fields; NULL means any."""
+def rule_resolve_variables(merged: DataFrame, resolved_groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Numeric ranges for each rule's four address and port fields; NULL means any.
+
+    ``by`` names columns that tell several rule sets in one table apart, such as their version.
+    """
     rules = merged.where(~F.col("malformed"))
+    rule = [*by, "file", "line_no", "sid"]
     fields = F.explode(
         F.array(
             F.struct(F.lit("src").alias("field"), F.lit("address").alias("kind"), F.col("src").alias("value")),
@@ -82,16 +88,9 @@ def rule_resolve_variables(merged: DataFrame, resolved_groups: DataFrame) -> Dat
             F.struct(F.lit("dest_port").alias("field"), F.lit("port").alias("kind"), F.col("dest_port").alias("value")),
         )
     )
-    long = rules.select("file", "line_no", "sid", fields.alias("f")).select(
-        "file", "line_no", "sid", "f.field", "f.kind", "f.value"
-    )
-    keys = ["file", "line_no", "sid", "field"]
-    res = resolve_values(long, keys, "kind", "value", resolved_groups)
-
-    def pick(field: str, what: str):
-        return F.max(F.when(F.col("field") == field, F.col(what)))
-
-    out = res.groupBy("file", "line_no", "sid").agg(
+    long = rules.select(*rule, fields.alias("f")).select(*rule, "f.field", "f.kind", "f.value")
+    res = resolve_values(long, [*rule, "field"], "kind", "value", resolved_groups)
+    out = res.groupBy(*rule).agg(
         F.first(F.when(F.col("field") == "src", F.col("ranges")), ignorenulls=True).alias("src_ranges"),
         F.first(F.when(F.col("field") == "src_port", F.col("ranges")), ignorenulls=True).alias("src_ports"),
         F.first(F.when(F.col("field") == "dest", F.col("ranges")), ignorenulls=True).alias("dest_ranges"),
@@ -99,9 +98,7 @@ def rule_resolve_variables(merged: DataFrame, resolved_groups: DataFrame) -> Dat
         F.min(F.col("status").isin("ok", "any").cast("int")).alias("_ok"),
     )
     return out.select(
-        "file",
-        "line_no",
-        "sid",
+        *rule,
         "src_ranges",
         "src_ports",
         "dest_ranges",
@@ -110,15 +107,19 @@ def rule_resolve_variables(merged: DataFrame, resolved_groups: DataFrame) -> Dat
     )
 
 
-def ruleset_validate(kept: DataFrame, resolved: DataFrame, sources: DataFrame) -> DataFrame:
-    """Audit rows (file, line_no, problem, sid) for the merged, protocol-filtered rule set."""
+def ruleset_validate(kept: DataFrame, resolved: DataFrame, sources: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Audit rows (file, line_no, problem, sid) for the merged, protocol-filtered rule set.
+
+    With ``by`` each rule set is audited on its own, and the rows begin with these columns.
+    """
+    place = [*by, "file", "line_no"]
     malformed = kept.where(F.col("malformed") | F.col("sid").isNull()).select(
-        "file", "line_no", F.lit("malformed").alias("problem"), "sid"
+        *place, F.lit("malformed").alias("problem"), "sid"
     )
     with_sid = kept.where(~F.col("malformed") & F.col("sid").isNotNull())
-    dup_sids = with_sid.groupBy("sid").agg(F.count("*").alias("_n")).where("_n > 1").select("sid")
-    duplicate = with_sid.join(dup_sids, "sid", "left_semi").select(
-        "file", "line_no", F.lit("duplicate_sid").alias("problem"), "sid"
+    dup_sids = with_sid.groupBy(*by, "sid").agg(F.count("*").alias("_n")).where("_n > 1").select(*by, "sid")
+    duplicate = with_sid.join(dup_sids, [*by, "sid"], "left_semi").select(
+        *place, F.lit("duplicate_sid").alias("problem"), "sid"
     )
     ranges = bounded_broadcast(
         sources.select(F.col("source").alias("gen_source"), "base_sid", "max_sid"), SMALL_ROWS
@@ -128,10 +129,10 @@ def ruleset_validate(kept: DataFrame, resolved: DataFrame, sources: DataFrame) -
         F.col("gen_source").isNull(), F.col("sid").between(PASS_SID_LO, PASS_SID_HI)
     ).otherwise(F.col("sid").between(F.col("base_sid"), F.col("max_sid")))
     out_of_range = gen.where(~F.coalesce(in_range, F.lit(False))).select(
-        "file", "line_no", F.lit("sid_out_of_range").alias("problem"), "sid"
+        *place, F.lit("sid_out_of_range").alias("problem"), "sid"
     )
     unresolved = resolved.where(~F.col("resolved")).select(
-        "file", "line_no", F.lit("unresolved_variable").alias("problem"), "sid"
+        *place, F.lit("unresolved_variable").alias("problem"), "sid"
     )
     return malformed.unionByName(duplicate).unionByName(out_of_range).unionByName(unresolved)
 
@@ -141,16 +142,17 @@ def gate_failures(problems: DataFrame) -> DataFrame:
     return problems.where(F.col("file") == GENERATED_RULE_FILE)
 
 
-def published_rules(kept: DataFrame, resolved: DataFrame) -> DataFrame:
+def published_rules(kept: DataFrame, resolved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rules of a version that passed the gate: parsed, with a sid, fully resolved.
 
-    Of rules sharing a sid only the first by (file_priority, line_no) stays.
+    Of rules sharing a sid only the first by (file_priority, line_no) stays. ``by`` keeps
+    several versions in one table apart.
     """
     good = kept.where(~F.col("malformed") & F.col("sid").isNotNull()).join(
         resolved.where("resolved").select(
-            "file", "line_no", "src_ranges", "src_ports", "dest_ranges", "dest_ports"
+            *by, "file", "line_no", "src_ranges", "src_ports", "dest_ranges", "dest_ports"
         ),
-        ["file", "line_no"],
+        [*by, "file", "line_no"],
     )
     cols = [
         "file",
@@ -166,10 +168,11 @@ def published_rules(kept: DataFrame, resolved: DataFrame) -> DataFrame:
         "dest_ranges",
         "dest_ports",
     ]
-    first = good.groupBy("sid").agg(
+    first = good.groupBy(*by, "sid").agg(
         F.min_by(F.struct(*cols), F.struct("file_priority", "line_no")).alias("r")
     )
-    return first.select("sid", "r.*").select(
+    return first.select(*by, "sid", "r.*").select(
+        *by,
         "file",
         "file_priority",
         "line_no",

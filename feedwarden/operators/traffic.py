@@ -19,6 +19,7 @@ wildcard key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -155,9 +156,12 @@ def ioc_rule_index(generated: DataFrame, home: list[tuple[int, int]], file_prior
 
 def policy_rule_index(published: DataFrame) -> DataFrame:
     """Index rows for the evaluable published rules other than generated drop rules."""
-    rules = published.where(
-        F.col("evaluable") & ~((F.col("file") == GENERATED_RULE_FILE) & (F.col("action") == "drop"))
-    )
+    return rule_index(published.where(~((F.col("file") == GENERATED_RULE_FILE) & (F.col("action") == "drop"))))
+
+
+def rule_index(published: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Index rows for the evaluable rules, with the columns ``carried`` along."""
+    rules = published.where("evaluable")
     blocks = rules.select(
         "*",
         F.explode(
@@ -201,6 +205,7 @@ def policy_rule_index(published: DataFrame) -> DataFrame:
         "dest_ranges",
         "src_ports",
         "dest_ports",
+        *carried,
     )
 
 

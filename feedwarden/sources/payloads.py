@@ -100,37 +100,44 @@ def extract_registry_dump(p: DataFrame) -> DataFrame:
     return _explode(p, registry_dump_array(F.col("body")))
 
 
-def _object_field(elements: Column, key: Column) -> Column:
-    """Non-null values under ``key`` of the elements that are JSON objects, in order."""
-    maps = F.transform(
-        F.filter(elements, lambda e: F.ltrim(e).startswith("{")),
-        lambda e: F.from_json(e, T.MapType(T.StringType(), T.StringType())),
-    )
+def _nothing() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _object_field(elements: Column, kinds: Column, key: Column) -> Column:
+    """Non-null values under ``key`` of the elements that are JSON objects, in order.
+
+    ``elements`` holds their text, and ``kinds`` the same elements as variants, which tell an object from
+    a string that looks like one.
+    """
+    both = F.arrays_zip(elements.alias("text"), kinds.alias("value"))
+    objects = F.filter(both, lambda e: F.schema_of_variant(e["value"]).startswith("OBJECT"))
+    maps = F.transform(objects, lambda e: F.from_json(e["text"], T.MapType(T.StringType(), T.StringType())))
     return F.filter(F.transform(maps, lambda m: F.try_element_at(m, key)), lambda v: v.isNotNull())
 
 
 def _complete_json(body: Column, opening: str) -> Column:
-    """True when the trimmed document starts with ``opening`` and ends with its closing bracket."""
+    """True when the trimmed document is one complete JSON value that starts with ``opening``."""
     closing = {"{": "}", "[": "]"}[opening]
     t = strip_ws(body)
-    return t.startswith(opening) & t.endswith(closing)
+    # Followed by a second element, one complete value makes an array of two.
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    return t.startswith(opening) & t.endswith(closing) & F.coalesce(alone, F.lit(False))
 
 
 def json_prefixes_array(body: Column, key: Column) -> Column:
     """Values of ``key`` in the objects of the top-level ``prefixes`` array."""
-    doc = F.from_json(body, T.StructType([T.StructField("prefixes", T.ArrayType(T.StringType()))]))
-    elements = F.coalesce(doc["prefixes"], F.array().cast("array<string>"))
-    return F.when(_complete_json(body, "{"), _object_field(elements, key)).otherwise(
-        F.array().cast("array<string>")
-    )
+    texts = F.from_json(body, "prefixes array<string>")["prefixes"]
+    kinds = F.from_json(body, "prefixes array<variant>")["prefixes"]
+    return F.coalesce(F.when(_complete_json(body, "{"), _object_field(texts, kinds, key)), _nothing())
 
 
 def json_records_array(body: Column, key: Column) -> Column:
     """Values of ``key`` in a top-level array of objects, or in a top-level object's values."""
-    as_array = F.from_json(body, T.ArrayType(T.StringType()))
-    as_object = F.map_values(F.from_json(body, T.MapType(T.StringType(), T.StringType())))
-    elements = F.when(_complete_json(body, "["), as_array).when(_complete_json(body, "{"), as_object)
-    return F.coalesce(_object_field(F.coalesce(elements, F.array().cast("array<string>")), key), F.array().cast("array<string>"))
+    items = (F.from_json(body, f"array<{t}>") for t in ("string", "variant"))
+    values = (F.map_values(F.from_json(body, f"map<string,{t}>")) for t in ("string", "variant"))
+    found = F.when(_complete_json(body, "["), _object_field(*items, key)).when(_complete_json(body, "{"), _object_field(*values, key))
+    return F.coalesce(found, _nothing())
 
 
 def extract_json_prefixes(p: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from feedwarden.functions.text import strip_ws
 
 # action, proto, src, sport, direction, dst, dport, then the options in parentheses.
 RULE_LINE = (
-    r"^(\S+)\s+(\S+)\s+(\S+)\s+(\S+)\s+(->|<>)\s+(\S+)\s+(\S+)\s+\((.*)\)\s*$"
+    r"(?s)^(\S+)\s+(\S+)\s+(\S+)\s+(\S+)\s+(->|<>)\s+(\S+)\s+(\S+)\s+\((.*)\)\s*$"
 )
 # One option: runs of characters other than ';' and '"', and quoted strings. Possessive, so
 # that a long option takes one step a run and not one a character.
@@ -50,7 +50,7 @@ def _option_value(pieces: Column, name: str) -> Column:
     match = F.filter(pieces, lambda p: _option_name(p) == name)
     first = F.get(match, 0)
     return F.when(
-        first.contains(":"), strip_ws(F.regexp_extract(first, r"^[^:]*:(.*)$", 1))
+        first.contains(":"), strip_ws(F.regexp_extract(first, r"(?s)^[^:]*:(.*)$", 1))
     )
 
 

@@ -15,6 +15,8 @@ TABLE_NAMES = (
     "rule_lines",
     "traffic_records",
     "event_lines",
+    "rule_versions",
+    "rule_version_lines",
 )
 
 

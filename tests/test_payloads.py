@@ -60,6 +60,21 @@ def test_csv_first_column_positions_are_lines(spark):
     assert got == [(1, "192.0.2.0/24"), (5, "198.51.100.1")]
 
 
+def test_only_one_complete_json_document_counts(spark):
+    cut = ['{"prefixes": [{"ip": "192.0.2.1"}]}{"a": 1}', '{"prefixes": [{"ip": "192.0.2.1"}]} oops }', '{"prefixes": [{"ip": "192.0.2.1"}']
+    for body in cut:
+        assert _cands(spark, pl.extract_json_prefixes, body, "ip") == []
+    for body in ['[{"ip": "192.0.2.1"}][]', '[{"ip": "192.0.2.1"}', "", "null"]:
+        assert _cands(spark, pl.extract_json_records, body, "ip") == []
+
+
+def test_json_text_inside_a_string_is_no_object(spark):
+    quoted = '"{\\"ip\\": \\"192.0.2.9\\"}"'
+    assert _cands(spark, pl.extract_json_records, '[%s, {"ip": "192.0.2.1"}, 5, null]' % quoted, "ip") == ["192.0.2.1"]
+    assert _cands(spark, pl.extract_json_records, '{"a": %s, "b": {"ip": 7}}' % quoted, "ip") == ["7"]
+    assert _cands(spark, pl.extract_json_prefixes, '{"prefixes": [%s, {"ip": "192.0.2.1"}]}' % quoted, "ip") == ["192.0.2.1"]
+
+
 def test_registry_dump_fields(spark):
     body = "192.0.2.1 198.51.100.0/24;203.0.113.5;http://203.0.113.6/\n;h203.0.113.7.example;x"
     assert _cands(spark, pl.extract_registry_dump, body) == ["192.0.2.1", "198.51.100.0/24", "203.0.113.5"]

@@ -160,3 +160,9 @@ def test_group_resolution_statuses(spark):
     ports = [(r["lo"], r["hi"]) for r in got["PORTS"][1]]
     assert ports == [(0, 10), (20, 30), (80, 80), (443, 443), (1024, 65535)]
     assert got["BAD_PORT"][0] == "invalid"
+
+
+def test_line_separators_may_stand_inside_an_option(spark):
+    text = 'alert tcp any any -> any any (msg:"one\u0085two\rthree"; sid:7;)'
+    row = rule_scan(spark.createDataFrame([("f", 1, text)], "file string, line_no bigint, line string")).first()
+    assert (row["malformed"], row["msg"], row["sid"]) == (False, "one\u0085two\rthree", 7)
