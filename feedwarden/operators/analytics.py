@@ -282,3 +282,9 @@ def top_blocked_sources_daily(verdicts: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("day").orderBy(F.col("n_dropped").desc(), F.col("src_ip").asc())
     ranked = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("day", F.col("rank").cast("int"), "src_ip", "n_dropped", "n_bytes")
+
+
+def version_rule_hits(published: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Records that each rule of each version decided: version_id, sid, action, n_hits (0 without any)."""
+    hits = verdicts.where(F.col("sid").isNotNull()).groupBy("version_id", "sid").agg(F.count("*").alias("n_hits"))
+    return published.select("version_id", "sid", "action").join(hits, ["version_id", "sid"], "left").fillna(0, ["n_hits"])

@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.operators import snapshots
+from feedwarden.operators import history, indicators, snapshots
 from feedwarden.plans.generate import DEFAULT_GENERATED_AT, publish_generated_rules
 from feedwarden.plans.pipeline import Pipeline
 from feedwarden.sinks import EmptyRuleSetError, GateFailedError
 from feedwarden.sources import payloads as pl
 from feedwarden.sources.tables import Tables
-from feedwarden.storage import new_run_dir
+from feedwarden.storage import materialize, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -110,6 +110,22 @@ def current_snapshots(spark: SparkSession, data_dir: str, upto: tuple | None = N
     return snapshots.latest_snapshots(lines, snapshots.run_order(t.feed_payloads), upto)
 
 
+def indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Life of every listed indicator over all fetch runs.
+
+    A run without any valid indicator of a source is passed over for that source, so a
+    failed download neither ends nor interrupts a listing.
+    """
+    t, p = _payloads(spark, data_dir)
+    candidates = _run_candidates(t, p).select(
+        "source", "run_id", F.lit(None).cast("string").alias("file"), F.col("pos").alias("line_no"), F.col("candidate").alias("line")
+    )
+    valid = indicators.classify_lines(candidates).where(F.col("status") == "valid")
+    listed = materialize(valid.select("source", "run_id", "indicator").distinct(), "listed-indicators")
+    counted = materialize(history.number_counted_runs(listed, snapshots.run_order(t.feed_payloads)), "counted-runs")
+    return history.indicator_history(history.listing_stretches(listed, counted), counted)
+
+
 def write_snapshots(spark: SparkSession, snaps: DataFrame, output_dir: str) -> None:
     """Write one folder per source, replacing only the sources present in ``snaps``."""
     counts = snaps.groupBy("source", "run_id").agg(F.count("*").alias("n")).collect()
