@@ -7,6 +7,7 @@ that element, the least density on its path from ``body`` is the limit above whi
 ancestor still belongs to the article, which brings back a heading or introduction
 that stands beside the main column. An enclosing <article> or <main> is taken whole, and
 parts beside it that are above the limit, such as further articles of a story, are added.
+Lists of links and teasers of other stories between the parts are left out.
 
 Navigation, page headers and footers, side notes, forms and scripts never count as text.
 An element whose class, id or role names an advert, notice, menu or comment section is
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -44,6 +46,7 @@ LAYOUT_MARKS = frozenset(
 )
 # Names that tell what an element has beside it or is built with, not what it is.
 BESIDE = re.compile(r"\b(?:no|with|without|has)[-_]+[a-z]+|\bcomments?[-_]+(?:open|closed)|\belementor-widget\b")
+PART_SHARE = 0.2  # of the story's characters: a shorter <article> with links in it is the teaser of another story
 MAIN_SHARE = 0.25  # of a page's unlinked characters: an element with as many may hold the main text
 PARAGRAPH = 140  # characters; a page with fewer outside an element has its text in there
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -78,6 +81,7 @@ class Page(HTMLParser):
         self.runs: list[str] = []  # text runs, with " " at the edges of blocks
         self.open = Node("html", None, False, 0)
         self.nodes = [self.open]
+        self.names = Counter()  # open elements by tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -96,9 +100,10 @@ class Page(HTMLParser):
             words = re.split(r"[^a-z]+", BESIDE.sub(" ", names.lower()))
             self.open.marks = next((m for m in (MARKS, LAYOUT_MARKS) if not m.isdisjoint(words)), None)
         self.nodes.append(self.open)
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        node: Node | None = self.open
+        node: Node | None = self.open if self.names[tag] else None
         while node and node.tag != tag:
             if tag in INLINE and node.tag not in INLINE:
                 return  # a stray end tag does not close a block
@@ -127,7 +132,7 @@ class Page(HTMLParser):
     def _end_before(self, tag: str) -> None:
         """Close what the start of block ``tag`` ends: a paragraph, or a like item."""
         ends = CLOSED_BY.get(tag, set()) | {"p"}
-        node: Node | None = self.open
+        node: Node | None = self.open if any(self.names[t] for t in ends) else None
         while node and node.tag not in CONTAINERS:
             if node.tag in ends:
                 self._close(node)
@@ -138,6 +143,7 @@ class Page(HTMLParser):
         while True:
             last, self.open = self.open, self.open.parent
             last.last = len(self.runs)
+            self.names[last.tag] -= 1
             if last is node:
                 return
 
@@ -201,12 +207,26 @@ class Page(HTMLParser):
         first, last = whole.first, whole.last
         # Other parts of the text stand beside this one or beside an element around it.
         around = set(path[path.index(whole) :])
-        for node, dense in density.items():
-            if node.parent in around and node not in around and node.parent is not whole:
-                own_text = node.tag == "article" and node.chars > 2 * node.link_chars
-                if node.chars and (dense > limit or own_text or node.tag == "h1"):
-                    part = node.parent if node.parent.tag in ("article", "main") else node
-                    first, last = min(first, part.first), max(last, part.last)
+        beside = [n for n in density if n.parent in around and n not in around and n.parent is not whole and n.chars]
+        links = [n for n in beside if 2 * n.link_chars > n.chars]
+        # A heading before a list of links, or beside a story with its own, names the site.
+        titled = any(n.tag == "h1" and whole.first <= n.first < whole.last for n in density)
+        menu_from = max((n.first for n in links if n.last <= whole.first), default=-1)
+        left_out = list(links)
+        for node in beside:
+            if node.tag == "article":
+                chosen = node.chars > 2 * node.link_chars and (not node.link_tags or node.chars >= PART_SHARE * whole.chars)
+            elif node.tag == "h1":
+                chosen = not titled and menu_from < node.first < whole.first
+            else:
+                chosen = density[node] > limit and node not in links
+            if chosen:
+                part = node.parent if node.parent.tag in ("article", "main") else node
+                first, last = min(first, part.first), max(last, part.last)
+            elif node.tag in ("article", "h1"):
+                left_out.append(node)
+        for node in left_out:
+            self.runs[node.first : node.last] = [" "] * (node.last - node.first)
         return " ".join("".join(self.runs[first:last]).split())
 
     @staticmethod

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 
@@ -76,6 +77,22 @@ def test_long_comments_and_notices_are_left_out():
         assert main_text(f'<body><article>{html}</article><div id="{name}"><article class="comment">{long}</article></div></body>') == text
 
 
+def test_menus_and_teasers_beside_the_story_are_left_out():
+    (html, text), (more, rest) = paragraphs(1, 2, 3), paragraphs(4, 5)
+    menu = "<ul>" + '<li><a href="/x">section</a></li>' * 8 + "</ul>"
+    teaser = '<article><h2><a href="/y">Another story</a></h2><p>What it is about, in one line.</p></article>'
+    assert main_text(f"<body><h1>Site name</h1>{menu}<article>{html}</article></body>") == text
+    assert main_text(f"<body><h1>Title</h1><article>{html}</article></body>") == f"Title {text}"
+    assert main_text(f"<body><article>{html}</article>{menu}<article>{more}</article></body>") == f"{text} {rest}"
+    assert main_text(f"<body><main><article>{html}</article>{teaser}{teaser}</main></body>") == text
+
+
+def test_unclosed_inline_tags_take_linear_time():
+    start = time.process_time()
+    assert main_text("<b>x</i>" * 100_000).startswith("xx")
+    assert time.process_time() - start < 5
+
+
 def test_story_in_sibling_articles_is_whole():
     (one, a), (two, b) = paragraphs(1, 2, 3), paragraphs(4, 5, 6)
     story = f"<article>{one}</article><article>{two}</article>"
