@@ -87,8 +87,8 @@ def feed_follow_link(spark: SparkSession, data_dir: str, link_prefix: str = pl.D
     )
 
 
-def _run_candidates(t: Tables, p: DataFrame) -> DataFrame:
-    return snapshots.run_candidates(pl.extractor_candidates(p, t.feed_payloads), t.ioc_sources)
+def _run_candidates(t: Tables, p: DataFrame, scrape_json: bool = False) -> DataFrame:
+    return snapshots.run_candidates(pl.extractor_candidates(p, t.feed_payloads, scrape_json=scrape_json), t.ioc_sources)
 
 
 def feed_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +103,12 @@ def feed_sort_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.feed_sort_unique(_run_candidates(t, p), t.ioc_sources)
 
 
-def current_snapshots(spark: SparkSession, data_dir: str, upto: tuple | None = None) -> DataFrame:
+def current_snapshots(
+    spark: SparkSession, data_dir: str, upto: tuple | None = None, scrape_json: bool = False
+) -> DataFrame:
     """Each catalogue source's current snapshot: source, run_id, line_no, line."""
     t, p = _payloads(spark, data_dir)
-    lines = snapshots.snapshot_lines(_run_candidates(t, p), t.ioc_sources)
+    lines = snapshots.snapshot_lines(_run_candidates(t, p, scrape_json), t.ioc_sources)
     return snapshots.latest_snapshots(lines, snapshots.run_order(t.feed_payloads), upto)
 
 
@@ -155,10 +157,12 @@ def warn_stale_sources(spark: SparkSession, t: Tables, snaps: DataFrame) -> list
     return stale
 
 
-def fetch_feed_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fetch_feed_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scrape_json: bool = False
+) -> DataFrame:
     """Whole fetch job: current per-source snapshots, written one folder per source."""
     t, _ = _payloads(spark, data_dir)
-    snaps = current_snapshots(spark, data_dir)
+    snaps = current_snapshots(spark, data_dir, scrape_json=scrape_json)
     out = output_dir or new_run_dir(spark, "fetch_feed_snapshots")
     write_snapshots(spark, snaps, out)
     written = spark.read.parquet(out)
@@ -166,6 +170,12 @@ def fetch_feed_snapshots(spark: SparkSession, data_dir: str, output_dir: str | N
     return written.select("source", "run_id", "line_no", "line")
 
 
+def fetch_feed_snapshots_text_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The fetch job with JSON documents searched as text, so that truncated ones still refresh their source."""
+    snaps = fetch_feed_snapshots(spark, data_dir, output_dir, scrape_json=True)
+    return snaps.select("source", "line_no", "run_id", "line")
+
+
 def snapshot_feed_lines(snaps: DataFrame, sources: DataFrame) -> DataFrame:
     """Snapshot lines as the feed files of their sources (file, line_no, line)."""
     return snaps.join(sources.select("source", "file"), "source").select("file", "line_no", "line")

@@ -198,20 +198,23 @@ def _regex_quote(text: str) -> str:
     return "\\Q" + text + "\\E"
 
 
-def extractor_candidates(p: DataFrame, payloads: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX) -> DataFrame:
+def extractor_candidates(
+    p: DataFrame, payloads: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX, scrape_json: bool = False
+) -> DataFrame:
     """Candidates of every payload under the extractor its attempt uses.
 
     Linked range documents are attributed to their landing page's run and
-    source and extracted with the range-list extractor. Columns: payload_id,
-    run_id, source, attempt, pos, candidate.
+    source and extracted with the range-list extractor. With ``scrape_json`` JSON documents
+    are searched as text, so truncated ones give the values before the cut. Columns:
+    payload_id, run_id, source, attempt, pos, candidate.
     """
     body = p.where(F.col("body").isNotNull())
     by = {
         "plain": extract_plain,
         "hosts": extract_hosts,
         "cidrs": extract_cidrs,
-        "json_prefixes": extract_json_prefixes,
-        "json_records": extract_json_records,
+        "json_prefixes": extract_json_scrape if scrape_json else extract_json_prefixes,
+        "json_records": extract_json_scrape if scrape_json else extract_json_records,
         "registry_dump": extract_registry_dump,
         "csv_first_column": extract_csv_first_column,
     }

@@ -129,3 +129,17 @@ def test_follow_link_takes_first_link_of_same_run(spark):
     assert links == {1: ("https://download.example.net/r/a.json", 2), 4: (None, None)}
     cands = pl.extractor_candidates(p, payloads).where(F.col("source") == "paged")
     assert [r["candidate"] for r in cands.collect()] == ["192.0.2.0/24"]
+
+
+def test_text_mode_reads_truncated_json_only_for_json_feeds(spark):
+    t0 = dt.datetime(2026, 3, 2)
+    cut = '[{"ip": "192.0.2.1"}, {"ip": "192.0.2.0/24"}, {"ip": "192.0.2.2"}, {"ip": "192.0'
+    rows = [(1, 10, "api", 0, "https://p/a", t0, 200, cut), (2, 10, "hosts_src", 0, "https://p/h", t0, 200, "192.0.2.3")]
+    sources = spark.createDataFrame(
+        [(0, "api", "json_records", None, "ip", "https://p/a"), (1, "hosts_src", "hosts", None, None, "https://p/h")],
+        "ord int, source string, extractor string, backup_extractor string, json_field string, primary_url string",
+    )
+    payloads = _payload_rows(spark, rows)
+    p = pl.with_extractor(payloads, sources)
+    found = {mode: [r["candidate"] for r in pl.extractor_candidates(p, payloads, scrape_json=mode).orderBy("payload_id", "pos").collect()] for mode in (True, False)}
+    assert found == {True: ["192.0.2.1", "192.0.2.2", "192.0.2.3"], False: ["192.0.2.3"]}
