@@ -112,6 +112,16 @@ def current_snapshots(
     return snapshots.latest_snapshots(lines, snapshots.run_order(t.feed_payloads), upto)
 
 
+def fetch_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch run, source and attempt: whether the download failed, came back empty or gave indicators."""
+    t, p = _payloads(spark, data_dir)
+    candidates = pl.extractor_candidates(p, t.feed_payloads).select(
+        "run_id", "source", "attempt", F.lit(None).cast("string").alias("file"), F.col("pos").alias("line_no"), F.col("candidate").alias("line")
+    )
+    valid = indicators.classify_lines(candidates).where(F.col("status") == "valid")
+    return snapshots.fetch_outcomes(t.feed_payloads, t.ioc_sources, valid)
+
+
 def indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Life of every listed indicator over all fetch runs.
 

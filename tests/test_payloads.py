@@ -143,3 +143,29 @@ def test_text_mode_reads_truncated_json_only_for_json_feeds(spark):
     p = pl.with_extractor(payloads, sources)
     found = {mode: [r["candidate"] for r in pl.extractor_candidates(p, payloads, scrape_json=mode).orderBy("payload_id", "pos").collect()] for mode in (True, False)}
     assert found == {True: ["192.0.2.1", "192.0.2.2", "192.0.2.3"], False: ["192.0.2.3"]}
+
+
+def test_failed_downloads_are_told_from_empty_ones(spark):
+    t0, t1 = dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3)
+    rows = [
+        (1, 10, "mirrored", 0, "u", t0, 404, "<html>192.0.2.1</html>"),
+        (2, 10, "mirrored", 0, "u", t1, 200, "192.0.2.1"),
+        (3, 10, "mirrored", 1, "u", t0, 200, "192.0.2.1"),
+        (4, 10, "hosts_src", 0, "u", t0, 200, "none"),
+        (5, 11, "hosts_src", 0, "u", t0, None, None),
+        (6, 12, "unknown", 0, "u", t0, 200, "192.0.2.1"),
+    ]
+    listed = spark.createDataFrame(
+        [(10, "mirrored", 0, "192.0.2.1"), (10, "mirrored", 1, "192.0.2.1"), (10, "mirrored", 1, "192.0.2.1")],
+        "run_id bigint, source string, attempt int, indicator string",
+    )
+    out = snapshots.fetch_outcomes(_payload_rows(spark, rows), _sources(spark), listed).collect()
+    found = {(r.run_id, r.source, r.attempt): tuple(r)[3:] for r in out}
+    missing = ("not_fetched", 0, None, None)
+    assert found == {
+        (10, "mirrored", 0): ("failed", 0, 404, t0),
+        (10, "mirrored", 1): ("ok", 1, 200, t0),
+        (10, "hosts_src", 0): ("empty", 0, 200, t0),
+        (11, "hosts_src", 0): ("failed", 0, None, t0),
+        **{(run, source, 0): missing for run, source in [(10, "paged"), (11, "mirrored"), (11, "paged"), (12, "mirrored"), (12, "hosts_src"), (12, "paged")]},
+    }
