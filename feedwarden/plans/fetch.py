@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,12 +115,31 @@ def current_snapshots(
 
 def fetch_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch run, source and attempt: whether the download failed, came back empty or gave indicators."""
-    t, p = _payloads(spark, data_dir)
-    candidates = pl.extractor_candidates(p, t.feed_payloads).select(
+    t = Tables(spark, data_dir)
+    return _outcomes(t.feed_payloads, t.ioc_sources)
+
+
+def feed_staleness_report(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per source: time since its last successful fetch run, and whether its snapshot is stale.
+
+    ``as_of`` is the time of the last download by default; later ones are ignored.
+    """
+    t = Tables(spark, data_dir)
+    if as_of is None:
+        latest = t.feed_payloads.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+        moment = F.timestamp_micros(F.lit(latest).cast("bigint"))
+    else:
+        moment = F.lit(as_of)
+    payloads = t.feed_payloads.where(F.col("fetched_at") <= moment)
+    return snapshots.feed_staleness(_outcomes(payloads, t.ioc_sources), snapshots.run_order(payloads), t.ioc_sources, moment)
+
+
+def _outcomes(payloads: DataFrame, sources: DataFrame) -> DataFrame:
+    candidates = pl.extractor_candidates(pl.with_extractor(payloads, sources), payloads).select(
         "run_id", "source", "attempt", F.lit(None).cast("string").alias("file"), F.col("pos").alias("line_no"), F.col("candidate").alias("line")
     )
     valid = indicators.classify_lines(candidates).where(F.col("status") == "valid")
-    return snapshots.fetch_outcomes(t.feed_payloads, t.ioc_sources, valid)
+    return snapshots.fetch_outcomes(payloads, sources, valid)
 
 
 def indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,3 +169,14 @@ def test_failed_downloads_are_told_from_empty_ones(spark):
         (11, "hosts_src", 0): ("failed", 0, None, t0),
         **{(run, source, 0): missing for run, source in [(10, "paged"), (11, "mirrored"), (11, "paged"), (12, "mirrored"), (12, "hosts_src"), (12, "paged")]},
     }
+
+
+def test_staleness_counts_the_runs_since_the_last_success(spark):
+    t0 = dt.datetime(2026, 3, 2)
+    runs = spark.createDataFrame([(n, t0 + dt.timedelta(hours=h)) for n, h in ((5, 0), (4, 1), (9, 1))], "run_id bigint, run_start timestamp")
+    outcomes = [(5, "mirrored", 0, "ok"), (4, "mirrored", 0, "failed"), (4, "mirrored", 1, "ok"), (9, "mirrored", 0, "empty"), (9, "hosts_src", 0, "ok")]
+    outcomes = spark.createDataFrame(outcomes, "run_id bigint, source string, attempt int, outcome string")
+    as_of = F.lit(t0 + dt.timedelta(hours=2, microseconds=-1))
+    out = {r.source: tuple(r)[1:] for r in snapshots.feed_staleness(outcomes, runs, _sources(spark), as_of).collect()}
+    at = t0 + dt.timedelta(hours=1)
+    assert out == {"mirrored": (4, at, 3599, 1, True), "hosts_src": (9, at, 3599, 0, False), "paged": (None, None, None, 3, True)}
