@@ -1,20 +1,19 @@
 """Matching recorded traffic against IoC and policy rules, and deciding verdicts.
 
-The range join is the one plan shaped by hand. Every rule is indexed by the
-aligned source block it names: (prefix length, network address), or (-1, -1)
-for "any source". A record probes the index once per distinct prefix length
-present in the rule set (at most 33, plus the wildcard), with its source
-address masked to that length. That is an equi-join, so it plans as a
+The range join is the one plan shaped by hand. A rule is indexed under the header
+field that fewest records share, as one or more keys (kind, value):
+
+- the aligned source blocks it names: (prefix length, first address)
+- the destination blocks it names, alone or together with the destination port
+- its destination or source ports
+- its protocol, if it names neither addresses nor a few ports
+- nothing at all: the wildcard, which every record meets
+
+A record probes the index once per kind that occurs in the rule set, with its own
+addresses masked to the block length of that kind. That is an equi-join, so it plans as a
 broadcast hash join (or a shuffle join when the index outgrows the broadcast
-bound) and returns exactly the rules whose block holds the address. The
-remaining conditions (protocol, destination, ports) are then checked on the
-few candidates.
-
-Rules for "any source" would pair with every record, so those that name a
-small set of destination ports are keyed by port instead (PORT_BLOCK, port):
-a record probes with its own destination port and meets only the rules of
-that port. Only any-source rules on any (or a wide set of) ports stay on the
-wildcard key.
+bound). It returns the few rules that share the record's most telling field; the
+rest of their header (protocol, other addresses, ports) is then checked on those.
 """
 
 from __future__ import annotations
@@ -58,11 +57,21 @@ VERDICT_TRAFFIC_COLUMNS = [
 ]
 # Largest rule index hinted for broadcast; beyond it the join shuffles.
 INDEX_BROADCAST_ROWS = 2_000_000
+
+# Kinds of index keys. A kind of 0 to 32 is the length of a source block; those for
+# destination blocks are the base less the length of the block.
 ANY_BLOCK = -1
-# Index key kind for any-source rules keyed by destination port.
 PORT_BLOCK = -2
-# Any-source rules covering at most this many destination ports are keyed by port.
+SOURCE_PORT_BLOCK = -3
+PROTOCOL_BLOCKS = {"tcp": -4, "udp": -5, "icmp": -6, "http": -7}
+DEST_BLOCK = -100
+DEST_PORT_BLOCK = -200
+# Rules covering at most this many ports may be keyed by port.
 PORT_KEY_MAX = 64
+# A port tells records apart about as well as this many bits of an address.
+PORT_BITS = 16
+# Keys shared by many records: everything but source blocks of at least this length.
+BROAD_BLOCK = 16
 
 
 # ---------------------------------------------------------------- records
@@ -148,6 +157,7 @@ def ioc_rule_index(generated: DataFrame, home: list[tuple[int, int]], file_prior
         "source",
         "indicator",
         F.lit("ip").alias("rule_proto"),
+        F.lit(None).cast("array<struct<lo:bigint,hi:bigint>>").alias("src_ranges"),
         home_arr.alias("dest_ranges"),
         F.lit(None).cast("array<struct<lo:bigint,hi:bigint>>").alias("src_ports"),
         F.lit(None).cast("array<struct<lo:bigint,hi:bigint>>").alias("dest_ports"),
@@ -161,39 +171,12 @@ def policy_rule_index(published: DataFrame) -> DataFrame:
 
 def rule_index(published: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Index rows for the evaluable rules, with the columns ``carried`` along."""
-    rules = published.where("evaluable")
-    blocks = rules.select(
-        "*",
-        F.explode(
-            F.coalesce(
-                F.col("src_ranges"),
-                F.array(F.struct(F.lit(ANY_BLOCK).cast("bigint").alias("lo"), F.lit(ANY_BLOCK).cast("bigint").alias("hi"))),
-            )
-        ).alias("_b"),
-    )
-    is_any = F.col("src_ranges").isNull()
-    port_width = F.aggregate(
-        F.coalesce(F.col("dest_ports"), F.array().cast("array<struct<lo:bigint,hi:bigint>>")),
-        F.lit(0).cast("bigint"),
-        lambda acc, r: acc + r["hi"] - r["lo"] + 1,
-    )
-    by_port = is_any & F.col("dest_ports").isNotNull() & (port_width <= PORT_KEY_MAX)
-    ports = F.flatten(F.transform(F.col("dest_ports"), lambda r: F.sequence(r["lo"], r["hi"])))
-    blocks = blocks.select(
-        "*",
-        F.explode(
-            F.when(by_port, ports).otherwise(F.array(F.col("_b.lo")))
-        ).alias("_key"),
-        by_port.alias("_by_port"),
-    )
-    plen = (
-        F.when(F.col("_by_port"), F.lit(PORT_BLOCK))
-        .when(is_any, F.lit(ANY_BLOCK))
-        .otherwise(ipv4.range_prefix(F.col("_b.lo"), F.col("_b.hi")))
-    )
-    return blocks.select(
-        plen.cast("int").alias("plen"),
-        F.col("_key").cast("bigint").alias("key"),
+    # Addresses that the key already settles are not checked again, so a long list of
+    # blocks is not copied to the key of each block.
+    kind = F.col("_key.plen")
+    return published.where("evaluable").select("*", F.explode(_rule_keys()).alias("_key")).select(
+        kind.alias("plen"),
+        F.col("_key.key").alias("key"),
         "sid",
         "action",
         "file_priority",
@@ -202,13 +185,57 @@ def rule_index(published: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         F.lit(None).cast("string").alias("source"),
         F.lit(None).cast("string").alias("indicator"),
         F.col("proto").alias("rule_proto"),
-        "dest_ranges",
+        F.when(kind < 0, F.col("src_ranges")).alias("src_ranges"),
+        F.when(kind > DEST_BLOCK, F.col("dest_ranges")).alias("dest_ranges"),
         "src_ports",
         "dest_ports",
         *carried,
     )
 
 
+def _key(kind: Column | int, value: Column | int) -> Column:
+    kind, value = (x if isinstance(x, Column) else F.lit(x) for x in (kind, value))
+    return F.struct(kind.cast("int").alias("plen"), value.cast("bigint").alias("key"))
+
+
+def _rule_keys() -> Column:
+    """Index keys of a rule, by the field that tells most records apart."""
+
+    def block_length(r: Column) -> Column:
+        return ipv4.range_prefix(r["lo"], r["hi"])
+
+    def bits(ranges: str) -> Column:
+        """Length of the widest block named; 0 for any address."""
+        return F.coalesce(F.array_min(F.transform(ranges, block_length)), F.lit(0))
+
+    def few_ports(ranges: str) -> Column:
+        width = F.aggregate(ranges, F.lit(0).cast("bigint"), lambda acc, r: acc + r["hi"] - r["lo"] + 1)
+        return F.coalesce(width <= PORT_KEY_MAX, F.lit(False))
+
+    def ports(ranges: str) -> Column:
+        return F.array_distinct(F.flatten(F.transform(ranges, lambda r: F.sequence(r["lo"], r["hi"]))))
+
+    def with_ports(r: Column) -> Column:
+        return F.transform(ports("dest_ports"), lambda p: _key(DEST_PORT_BLOCK - block_length(r), _block_and_port(r["lo"], p)))
+
+    to_ports, from_ports = few_ports("dest_ports"), few_ports("src_ports")
+    others = bits("dest_ranges") + F.when(to_ports, PORT_BITS).otherwise(0)
+    by_source = F.col("src_ranges").isNotNull() & (bits("src_ranges") >= others)
+    keys = F.when(by_source, F.transform("src_ranges", lambda r: _key(block_length(r), r["lo"])))
+    to_blocks = F.col("dest_ranges").isNotNull()
+    keys = keys.when(to_blocks & to_ports, F.flatten(F.transform("dest_ranges", with_ports)))
+    keys = keys.when(to_blocks, F.transform("dest_ranges", lambda r: _key(DEST_BLOCK - block_length(r), r["lo"])))
+    keys = keys.when(to_ports, F.transform(ports("dest_ports"), lambda p: _key(PORT_BLOCK, p)))
+    keys = keys.when(from_ports, F.transform(ports("src_ports"), lambda p: _key(SOURCE_PORT_BLOCK, p)))
+    for name, kind in PROTOCOL_BLOCKS.items():
+        keys = keys.when(F.col("proto") == name, F.array(_key(kind, 0)))
+    return keys.otherwise(F.array(_key(ANY_BLOCK, ANY_BLOCK)))
+
+
+def _block_and_port(block: Column, port: Column) -> Column:
+    return block * F.lit(1 << 16) + port
+
+
 def _ranges_hold(ranges: Column, value: Column) -> Column:
     """NULL ranges mean any (matching every value); otherwise the value must lie in one."""
     return ranges.isNull() | (
@@ -216,26 +243,32 @@ def _ranges_hold(ranges: Column, value: Column) -> Column:
     )
 
 
-def _probed(records: DataFrame, plens: list[int], addr: str = "_src") -> DataFrame:
-    """Each record once per index key kind: ``addr`` masked to each block length,
-    the wildcard, and (when the index has port keys) the destination port."""
-    rec = with_match_keys(records)
-    always = [F.struct(F.lit(ANY_BLOCK).alias("plen"), F.lit(ANY_BLOCK).cast("bigint").alias("key"))]
-    if PORT_BLOCK in plens:
-        always.append(
-            F.struct(F.lit(PORT_BLOCK).alias("plen"), F.col("dest_port").cast("bigint").alias("key"))
-        )
-    probes = list(always)
-    for p in plens:
-        if p == PORT_BLOCK:
-            continue
-        probes.append(
-            F.struct(F.lit(p).alias("plen"), ipv4.network_of(F.col(addr), F.lit(p)).alias("key"))
-        )
-    keys = F.when(F.col(addr).isNotNull(), F.array(*probes)).otherwise(F.array(*always))
-    return rec.select("*", F.explode(keys).alias("_k")).select(
-        "*", F.col("_k.plen").alias("plen"), F.col("_k.key").alias("key")
-    ).drop("_k")
+def _probed(records: DataFrame, kinds: list[int], addr: str = "_src") -> DataFrame:
+    """Each record once per kind of index key, with its own value for that kind.
+
+    Source blocks are looked up with ``addr``. A record without the field a kind asks for has no
+    row for it; the wildcard row is always there.
+    """
+    probes = [_key(ANY_BLOCK, ANY_BLOCK), *[_key(kind, _record_value(kind, addr)) for kind in kinds]]
+    found = with_match_keys(records).select("*", F.explode(F.array(*probes)).alias("_k"))
+    return found.select("*", "_k.plen", "_k.key").drop("_k").where(F.col("key").isNotNull())
+
+
+def _record_value(kind: int, addr: str) -> Column:
+    """What a record looks up under ``kind``."""
+    port = F.col("dest_port").cast("bigint")
+    if kind >= 0:
+        return ipv4.network_of(F.col(addr), F.lit(kind))
+    if kind <= DEST_PORT_BLOCK:
+        return _block_and_port(ipv4.network_of(F.col("_dst"), F.lit(DEST_PORT_BLOCK - kind)), port)
+    if kind <= DEST_BLOCK:
+        return ipv4.network_of(F.col("_dst"), F.lit(DEST_BLOCK - kind))
+    if kind == PORT_BLOCK:
+        return port
+    if kind == SOURCE_PORT_BLOCK:
+        return F.col("src_port").cast("bigint")
+    name = next(n for n, k in PROTOCOL_BLOCKS.items() if k == kind)
+    return F.when(F.col("_app" if name == "http" else "_proto") == name, 0)
 
 
 def _header_holds() -> Column:
@@ -246,6 +279,7 @@ def _header_holds() -> Column:
     )
     return (
         F.coalesce(proto_ok, F.lit(False))
+        & _ranges_hold(F.col("src_ranges"), F.col("_src"))
         & _ranges_hold(F.col("dest_ranges"), F.col("_dst"))
         & _ranges_hold(F.col("src_ports"), F.col("src_port").cast("bigint"))
         & _ranges_hold(F.col("dest_ports"), F.col("dest_port").cast("bigint"))
@@ -253,8 +287,8 @@ def _header_holds() -> Column:
 
 
 def index_block_lengths(index: DataFrame) -> list[int]:
-    """Distinct key kinds in a rule index other than the wildcard: source-block
-    prefix lengths (at most 33 values) and PORT_BLOCK when present."""
+    """Distinct key kinds in a rule index other than the wildcard: at most 33 block
+    lengths for each of source, destination, and destination with port, and six others."""
     return sorted(
         r["plen"] for r in index.select("plen").distinct().collect() if r["plen"] != ANY_BLOCK
     )
@@ -271,13 +305,13 @@ def match_rules(records: DataFrame, index: DataFrame, how: str = "inner") -> Dat
     if within_rows(index, INDEX_BROADCAST_ROWS):
         j = _join_index(probed, F.broadcast(index), how)
     else:
-        # Too large to broadcast: the keyed rules shuffle, but the wildcard key
-        # would send every record to one task, so wildcard probes meet the
-        # (separately size-checked) wildcard rules through their own join.
-        is_wild = F.col("plen") == ANY_BLOCK
-        wild = bounded_broadcast(index.where(is_wild), INDEX_BROADCAST_ROWS)
-        j = _join_index(probed.where(is_wild), wild, how).unionByName(
-            _join_index(probed.where(~is_wild), index.where(~is_wild), how)
+        # Too large to broadcast: narrow source blocks shuffle, but the wildcard, common
+        # ports and short prefixes would send much of the traffic to one task, so these
+        # probes meet their (separately size-checked) rules through their own join.
+        is_broad = F.col("plen") < BROAD_BLOCK
+        broad = bounded_broadcast(index.where(is_broad), INDEX_BROADCAST_ROWS)
+        j = _join_index(probed.where(is_broad), broad, how).unionByName(
+            _join_index(probed.where(~is_broad), index.where(~is_broad), how)
         )
     return j
 

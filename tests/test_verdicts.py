@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 
 import duckdb
 import pytest
@@ -76,15 +77,67 @@ def test_scenarios(spark):
         assert got[i] == (action, sid), SCENARIOS[i]
 
 
-def test_any_source_rules_keyed_by_destination_port(spark):
+def test_rules_are_keyed_by_their_most_telling_field(spark):
     idx = _index(spark).where(F.col("kind") == "policy")
     keys = {(r["sid"], r["plen"], r["key"]) for r in idx.select("sid", "plen", "key").collect()}
-    # Single-port pass rules meet only records to that port ...
-    assert (8000002, traffic.PORT_BLOCK, 80) in keys
-    assert (8000003, traffic.PORT_BLOCK, 443) in keys
-    # ... while any-port rules stay on the wildcard key, once each.
-    for sid in (1000001, 8000005, 8000006):
-        assert [k for k in keys if k[0] == sid] == [(sid, traffic.ANY_BLOCK, traffic.ANY_BLOCK)]
+    home = ipaddress.ip_network(HOME_GROUPS[0][2].strip("[]"))
+    first = int(home[0])
+    assert keys == {
+        (8000001, traffic.DEST_BLOCK - home.prefixlen, first),
+        (8000002, traffic.DEST_PORT_BLOCK - home.prefixlen, first * 65536 + 80),
+        (8000003, traffic.DEST_PORT_BLOCK - home.prefixlen, first * 65536 + 443),
+        (8000005, traffic.DEST_BLOCK - home.prefixlen, first),
+        (8000006, traffic.DEST_BLOCK - home.prefixlen, first),
+        (1000001, traffic.PROTOCOL_BLOCKS["icmp"], 0),
+    }
+
+
+def _made_up_rules(n):
+    """Invented rules of every header shape, ``n`` of each, and what each matches in plain Python."""
+    for i in range(n):
+        dest = f"10.{i // 250 % 250}.{i % 250}.0/24"
+        yield "any", "any", dest, "any", "tcp"
+        yield "any", "any", dest, str(i % 60_000), "udp"
+        yield "any", "any", "any", str(i % 60_000), "tcp"
+        yield "any", str(i % 60_000), "any", "any", "udp"
+        yield "172.16.0.0/12", "any", dest, "[1:60000]", "ip"
+        yield f"192.{i // 250 % 250}.{i % 250}.0/24", "any", "172.16.0.0/12", "any", "ip"
+
+
+def test_candidates_per_record_do_not_grow_with_the_rules(spark):
+    """Tens of thousands of rules for any source: same matches as brute force, few candidates."""
+    made = list(_made_up_rules(10_000)) + [("any", "any", "any", "any", "icmp"), ("any", "any", "any", "any", "ip")]
+    text = [("x.rules", i, f'drop {p} {s} {sp} -> {d} {dp} (msg:"m"; sid:{i}; rev:1;)') for i, (s, sp, d, dp, p) in enumerate(made, 1)]
+    scanned = rule_scan(feed_lines(spark, text)).withColumn("file_priority", F.lit(1)).withColumn("gen_source", F.lit(None).cast("string"))
+    resolved = ruleset.rule_resolve_variables(scanned, addresses.address_group_expand(groups(spark, HOME_GROUPS)))
+    index = traffic.rule_index(ruleset.published_rules(scanned, resolved)).cache()
+    cols = "record_id bigint, src_ip string, dest_ip string, src_port int, dest_port int, proto string, app_proto string"
+    records = [
+        (1, "172.16.0.9", "10.3.7.1", 4000, 757, "udp", None),
+        (2, "192.0.44.1", "172.16.0.9", 44, 9999, "TCP", "http"),
+        (3, "192.0.44.1", "10.0.44.1", None, None, "icmp", None),
+        (4, "fe80::1", "10.0.44.1", 70, 80, "tcp", None),
+        (5, "fe80::1", "fe80::2", 70, 80, "udp", None),
+    ]
+    df = spark.createDataFrame(records, cols)
+
+    def side(rule, port_rule, addr, port):
+        if rule != "any" and (":" in addr or ipaddress.ip_address(addr) not in nets[rule]):
+            return False
+        lo, _, hi = port_rule.strip("[]").partition(":")
+        return port_rule == "any" or (port is not None and int(lo) <= port <= int(hi or lo))
+
+    nets = {x: ipaddress.ip_network(x) for s, _, d, _, _ in made for x in (s, d) if x != "any"}
+    expected = {
+        (r, sid)
+        for sid, (s, sp, d, dp, p) in enumerate(made, 1)
+        for r, src, dst, src_port, dst_port, proto, _ in records
+        if p in ("ip", proto.lower()) and side(s, sp, src, src_port) and side(d, dp, dst, dst_port)
+    }
+    assert {(r.record_id, r.sid) for r in traffic.match_rules(df, index).select("record_id", "sid").collect()} == expected
+    met = traffic._probed(df, traffic.index_block_lengths(index)).join(index, ["plen", "key"]).groupBy("record_id").count().collect()
+    assert len(met) == len(records) and max(r["count"] for r in met) < 20
+    index.unpersist()
 
 
 def test_unbroadcast_index_gives_same_verdicts(spark, monkeypatch):
@@ -101,8 +154,8 @@ def test_unbroadcast_index_gives_same_verdicts(spark, monkeypatch):
         return sorted((r["record_id"], r["action"], r["sid"]) for r in v.collect())
 
     broadcast = verdicts()
-    # A bound below the index size but above its three wildcard rules forces the split path.
-    monkeypatch.setattr(traffic, "INDEX_BROADCAST_ROWS", 3)
+    # A bound below the index size but above its six broad keys forces the split path.
+    monkeypatch.setattr(traffic, "INDEX_BROADCAST_ROWS", 7)
     assert verdicts() == broadcast
     assert [(a, s) for _, a, s in broadcast] == [(a, s) for *_, a, s in SCENARIOS]
 
@@ -120,9 +173,8 @@ WITH rec AS (
 ),
 cand AS (
   SELECT r.record_id, i.sid, i.action, coalesce(i.file_priority, 4194303) AS prio
-  FROM rec r JOIN idx i
-    -- a negative plen is an any-source rule (wildcard or keyed by destination port)
-    ON (i.plen < 0 OR (r.s IS NOT NULL AND r.s BETWEEN i.key AND i.key + CAST(pow(2, 32 - i.plen) AS BIGINT) - 1))
+  FROM rec r JOIN rules i
+    ON (i.block IS NULL OR (r.s IS NOT NULL AND r.s BETWEEN i.block.lo AND i.block.hi))
    AND (i.rule_proto = 'ip' OR (i.rule_proto IN ('tcp','udp','icmp') AND i.rule_proto = r.proto)
         OR (i.rule_proto = 'http' AND r.app = 'http'))
    AND (i.dest_ranges IS NULL OR (r.d IS NOT NULL AND len(list_filter(i.dest_ranges, lambda x: r.d BETWEEN x.lo AND x.hi)) > 0))
@@ -141,10 +193,11 @@ GROUP BY r.record_id
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_masked_join_matches_between_oracle(spark, data_root, folder):
     p = Pipeline(spark, f"{data_root}/{folder}")
-    idx = p.verdict_index.toArrow()
+    rules = p.published.where("evaluable and (src_ranges is null or size(src_ranges) > 0)")
+    rules = rules.select("*", F.explode_outer("src_ranges").alias("block"), F.col("proto").alias("rule_proto")).toArrow()
     tr = p.t.traffic_records.select("record_id", "src_ip", "dest_ip", "src_port", "dest_port", "proto", "app_proto").toArrow()
     con = duckdb.connect()
-    con.register("idx", idx)
+    con.register("rules", rules)
     con.register("traffic", tr)
     expected = {r[0]: (r[1], r[2]) for r in con.execute(ORACLE).fetchall()}
     got = {r["record_id"]: (r["action"], r["sid"]) for r in p.verdicts.select("record_id", "action", "sid").collect()}
