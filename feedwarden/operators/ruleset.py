@@ -36,6 +36,20 @@ def listed_priorities(rule_files: DataFrame) -> DataFrame:
     return rule_files.groupBy("file").agg(F.min("file_priority").cast("int").alias("file_priority"))
 
 
+def with_generated_file(rule_files: DataFrame) -> DataFrame:
+    """``rule_files`` with the generated file registered.
+
+    A list that names it stays as it is. Otherwise the file is put before all others, one
+    below their smallest priority (1 in an empty list).
+    """
+    named = F.coalesce(F.max(F.col("file") == GENERATED_RULE_FILE), F.lit(False))
+    first = rule_files.agg(named.alias("_named"), F.min("file_priority").alias("_least")).where(~F.col("_named"))
+    added = first.select(
+        F.lit(GENERATED_RULE_FILE).alias("file"), F.coalesce(F.col("_least") - 1, F.lit(1)).cast("int").alias("file_priority")
+    )
+    return rule_files.select("file", "file_priority").unionByName(added)
+
+
 def generated_rule_lines(assembled: DataFrame) -> DataFrame:
     """The generated rule set as lines of the generated rule file (line_no = seq)."""
     return assembled.select(

@@ -195,7 +195,8 @@ def fetch_feed_snapshots(
     snaps = current_snapshots(spark, data_dir, scrape_json=scrape_json)
     out = output_dir or new_run_dir(spark, "fetch_feed_snapshots")
     write_snapshots(spark, snaps, out)
-    written = spark.read.parquet(out)
+    # The schema is given, as a fetch without any candidate leaves an empty folder.
+    written = spark.read.schema(snaps.schema).parquet(out)
     warn_stale_sources(spark, t, written)
     return written.select("source", "run_id", "line_no", "line")
 

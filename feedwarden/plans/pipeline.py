@@ -32,18 +32,25 @@ class Pipeline:
         data_dir: str,
         max_rules: int | None = 1000,
         feed_lines: DataFrame | None = None,
+        rule_files: DataFrame | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.max_rules = max_rules
         self.t = Tables(spark, data_dir)
         self._feed_lines = feed_lines
+        self._rule_files = rule_files
 
     @property
     def feed_lines(self) -> DataFrame:
         """Landed feed files, or the snapshot lines a caller supplied instead."""
         return self._feed_lines if self._feed_lines is not None else self.t.feed_lines
 
+    @property
+    def rule_files(self) -> DataFrame:
+        """The landed list of rule files, or the list a caller supplied instead."""
+        return self._rule_files if self._rule_files is not None else self.t.rule_files
+
     # ------------------------------------------------------------ feeds
     @cached_property
     def scanned(self) -> DataFrame:
@@ -92,7 +99,7 @@ class Pipeline:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return ruleset.ruleset_merge(self.rule_scan, self.assembled, self.t.rule_files)
+        return ruleset.ruleset_merge(self.rule_scan, self.assembled, self.rule_files)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -122,7 +129,7 @@ class Pipeline:
     @cached_property
     def generated_priority(self) -> int | None:
         rows = (
-            self.t.rule_files.where(F.col("file") == GENERATED_RULE_FILE)
+            self.rule_files.where(F.col("file") == GENERATED_RULE_FILE)
             .agg(F.min("file_priority").alias("p"))
             .collect()
         )
