@@ -93,76 +93,55 @@ def _summarise(items: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def all_references(direct: DataFrame) -> DataFrame:
+    """Every (root, ref) linked by one reference or a chain of them, from the ``direct`` ones.
+
+    The length of the chains followed doubles each time, so a chain or loop of a thousand
+    groups takes about ten steps.
+    """
+    hop = reach = materialize(direct.select("root", "ref").distinct(), "references")
+    size = reach.count()
+    while size:
+        onward = bounded_broadcast(hop.select(F.col("root").alias("_via"), F.col("ref").alias("_to")), GROUP_ROWS)
+
+        def extended(pairs: DataFrame, onward: DataFrame = onward) -> DataFrame:
+            return pairs.join(onward, F.col("ref") == F.col("_via")).select("root", F.col("_to").alias("ref"))
+
+        longer = materialize(reach.unionByName(extended(reach)).distinct(), "references")
+        found = longer.count()
+        if found == size:
+            break
+        hop = materialize(extended(hop).distinct(), "references")
+        reach, size = longer, found
+    return reach
+
+
 def address_group_expand(groups: DataFrame) -> DataFrame:
     """Resolve every named group, following nested ``$NAME`` references.
 
-    The expansion replaces each reference by the referenced group's items, one
-    nesting level per iteration, until none is left. A chain cannot be longer
-    than the number of groups, so anything still pending after that many
-    levels is a reference loop.
+    A group holds its own items and those of every group it refers to, directly or not. It is
+    unresolved if one of these names is unknown or part of a loop.
     """
-    base = _classified_items(groups, "kind", "value", ["name"]).withColumnRenamed("name", "root")
-    defs = groups.select(F.col("name").alias("_def"), "value")
-    defs_items = _classified_items(
-        defs.withColumn("_k", F.lit("address")), "_k", "value", ["_def"]
-    ).select("_def", F.col("item").alias("_item"))
-    defs_items = bounded_broadcast(defs_items, GROUP_ROWS)
-    known = bounded_broadcast(defs.select("_def"), GROUP_ROWS)
-
-    max_depth = groups.count() + 1
-    done = base.where(F.col("ref").isNull()).withColumn("unresolved", F.lit(False))
-    pending = base.where(F.col("ref").isNotNull()).select("root", "_kind", "ref")
-    for _ in range(max_depth):
-        if pending.isEmpty():
-            break
-        missing = pending.join(known, pending.ref == known._def, "left_anti")
-        done = done.unionByName(
-            missing.select(
-                "root",
-                "_kind",
-                F.concat(F.lit("$"), "ref").alias("item"),
-                F.lit(None).cast("string").alias("ref"),
-                F.lit(False).alias("is_any"),
-                F.lit(False).alias("negated"),
-                F.lit(None).cast("struct<lo:bigint,hi:bigint>").alias("rng"),
-                F.lit(True).alias("unresolved"),
-            )
-        )
-        expanded = pending.join(defs_items, pending.ref == defs_items._def).select(
-            "root", "_kind", F.col("_item").alias("item")
-        )
-        expanded = expanded.select(
-            "root",
-            "_kind",
-            "item",
-            F.when(F.col("item").startswith("$"), F.substring("item", 2, 1 << 20)).alias("ref"),
-            (F.lower(F.col("item")) == "any").alias("is_any"),
-            F.col("item").startswith("!").alias("negated"),
-            item_range(F.col("_kind"), F.col("item")).alias("rng"),
-        )
-        done = done.unionByName(
-            expanded.where(F.col("ref").isNull()).withColumn("unresolved", F.lit(False))
-        )
-        pending = expanded.where(F.col("ref").isNotNull()).select("root", "_kind", "ref")
-    # References still pending after the deepest possible chain form a loop.
-    done = done.unionByName(
-        pending.select(
-            "root",
-            "_kind",
-            F.concat(F.lit("$"), "ref").alias("item"),
-            F.lit(None).cast("string").alias("ref"),
-            F.lit(False).alias("is_any"),
-            F.lit(False).alias("negated"),
-            F.lit(None).cast("struct<lo:bigint,hi:bigint>").alias("rng"),
-            F.lit(True).alias("unresolved"),
-        )
-    )
+    own = groups.select(F.col("name").alias("root"), F.col("kind").alias("_kind"), "value")
+    direct = _classified_items(own, "_kind", "value", ["root"]).where(F.col("ref").isNotNull())
+    reach = all_references(direct)
+    values = bounded_broadcast(groups.select(F.col("name").alias("ref"), "value"), GROUP_ROWS)
+    kinds = bounded_broadcast(own.select("root", "_kind"), GROUP_ROWS)
+    referred = reach.join(values, "ref").join(kinds, "root").select("root", "_kind", "value")
+    items = _classified_items(own.unionByName(referred), "_kind", "value", ["root"])
+    done = items.where(F.col("ref").isNull()).drop("ref").withColumn("unresolved", F.lit(False))
+
+    loops = reach.where(F.col("root") == F.col("ref")).select("ref")
+    unknown = reach.select("ref").distinct().join(values, "ref", "left_anti")
+    broken = bounded_broadcast(loops.unionByName(unknown), GROUP_ROWS)
+    unresolved = reach.join(broken, "ref", "left_semi").select("root").distinct().withColumn("unresolved", F.lit(True))
+    done = done.unionByName(unresolved, allowMissingColumns=True)
     done = done.withColumn(
         "invalid",
-        F.col("rng").isNull()
+        ~F.col("unresolved")
+        & F.col("rng").isNull()
         & ~F.col("is_any")
         & ~F.col("negated")
-        & ~F.col("unresolved")
         & F.col("item").isNotNull(),
     )
     summary = _summarise(done, ["root"]).withColumnRenamed("root", "name")

@@ -166,3 +166,19 @@ def test_line_separators_may_stand_inside_an_option(spark):
     text = 'alert tcp any any -> any any (msg:"one\u0085two\rthree"; sid:7;)'
     row = rule_scan(spark.createDataFrame([("f", 1, text)], "file string, line_no bigint, line string")).first()
     assert (row["malformed"], row["msg"], row["sid"]) == (False, "one\u0085two\rthree", 7)
+
+
+def test_long_chains_and_loops_of_groups(spark, monkeypatch):
+    """A chain of 300 groups ends at its address, and a loop of 300 is found, in a few steps each."""
+    chain = [(f"C{i}", "address", f"$C{i + 1}") for i in range(300)] + [("C300", "address", "192.0.2.0/31")]
+    loop = [(f"L{i}", "address", f"[192.0.2.9, $L{(i + 1) % 300}]") for i in range(300)]
+    others = [("INTO_LOOP", "address", "$L7"), ("BOTH", "address", "[$C5, 192.0.2.0/31, 192.0.2.7]"), ("LOST", "port", "[80, $NONE]")]
+    steps = []
+    written = addresses.materialize
+    monkeypatch.setattr(addresses, "materialize", lambda df, *name: steps.append(name) or written(df, *name))
+    got = {r["name"]: (r["status"], r["ranges"]) for r in addresses.address_group_expand(groups(spark, chain + loop + others)).collect()}
+    pair = (0xC0000200, 0xC0000201)
+    assert {got[name] == ("ok", [pair]) for name, *_ in chain} == {True}
+    assert {got[name][0] for name, *_ in loop} | {got["INTO_LOOP"][0], got["LOST"][0]} == {"unresolved"}
+    assert got["BOTH"] == ("ok", [pair, (0xC0000207, 0xC0000207)])
+    assert len(steps) < 25
