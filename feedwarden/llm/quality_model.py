@@ -98,7 +98,7 @@ def probability(net: Network, pooled: np.ndarray) -> np.ndarray:
 
 
 def score_texts(net: Network, texts: list[str]) -> np.ndarray:
-    """Probability that each text is good; a long text is read in overlapping pieces."""
+    """Probability that each text is good. Short texts are read in groups, a long text by itself and whole."""
     pooled = np.full((len(texts), FILTERS), -1.0, np.float32)
     start = size = 0
     for i, text in enumerate([*texts, None]):
