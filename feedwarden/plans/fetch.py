@@ -160,9 +160,6 @@ def indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_snapshots(spark: SparkSession, snaps: DataFrame, output_dir: str) -> None:
     """Write one folder per source, replacing only the sources present in ``snaps``."""
-    counts = snaps.groupBy("source", "run_id").agg(F.count("*").alias("n")).collect()
-    for r in counts:
-        log.info("snapshot %s from run %s: %s lines", r["source"], r["run_id"], r["n"])
     (
         snaps.repartition("source")
         .write.mode("overwrite")
@@ -170,6 +167,9 @@ def write_snapshots(spark: SparkSession, snaps: DataFrame, output_dir: str) -> N
         .partitionBy("source")
         .parquet(output_dir)
     )
+    written = spark.read.schema(snaps.schema).parquet(output_dir)
+    for r in written.groupBy("source", "run_id").agg(F.count("*").alias("n")).collect():
+        log.info("snapshot %s from run %s: %s lines", r["source"], r["run_id"], r["n"])
 
 
 def warn_stale_sources(spark: SparkSession, t: Tables, snaps: DataFrame) -> list[str]:
