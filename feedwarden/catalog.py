@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 # Name of the generated rule file inside the rule-file list.
 GENERATED_RULE_FILE = "ioc_generated.rules"
+LOCAL_RULE_FILE = "local.rules"
 
 # The five fixed pass rules, in the order they are written (sid 8000004 does not exist).
 PASS_RULES = [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions import ipv4
 from feedwarden.functions.joins import bounded_broadcast
 from feedwarden.functions.lookup import in_ranges
+from feedwarden.functions.ranges import ranges_holding
 from feedwarden.functions.timeutil import utc_day, utc_hour
 
 SMALL_ROWS = 100_000
@@ -288,3 +289,29 @@ def version_rule_hits(published: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Records that each rule of each version decided: version_id, sid, action, n_hits (0 without any)."""
     hits = verdicts.where(F.col("sid").isNotNull()).groupBy("version_id", "sid").agg(F.count("*").alias("n_hits"))
     return published.select("version_id", "sid", "action").join(hits, ["version_id", "sid"], "left").fillna(0, ["n_hits"])
+
+
+def sid_range_utilisation(generated: DataFrame, local: DataFrame, sid_ranges: DataFrame) -> DataFrame:
+    """Per owner: capacity of its range and the distinct generated, local and overall ids in it.
+
+    ``generated`` and ``local`` have a column sid. Only the id counts, not whose rule it is. Ranges without
+    rules show 0; the share of a range without room is NULL.
+    """
+    ids = generated.select("sid", F.lit(True).alias("made")).unionByName(local.select("sid", F.lit(False).alias("made")))
+    ids = ids.where(F.col("sid").isNotNull()).groupBy("sid").agg(F.max("made").alias("made"), F.max(~F.col("made")).alias("own"))
+    used = ranges_holding(ids, "sid", sid_ranges).groupBy("owner").agg(
+        F.count_if("made").alias("_made"), F.count_if("own").alias("_own"), F.count("*").alias("_used")
+    )
+    capacity = F.col("hi") - F.col("lo") + 1
+
+    def n(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
+
+    return sid_ranges.join(used, "owner", "left").select(
+        "owner",
+        capacity.alias("capacity"),
+        n("_made").alias("n_generated"),
+        n("_own").alias("n_local"),
+        n("_used").alias("n_used"),
+        F.when(capacity >= 1, n("_used") / capacity).alias("used_share"),
+    )

@@ -12,6 +12,7 @@ from feedwarden.functions.joins import bounded_broadcast
 from feedwarden.operators import addresses, analytics, ruleset, traffic, versions
 from feedwarden.operators.versions import BY
 from feedwarden.sinks import publish_pointer
+from feedwarden.sources.events import event_log_scan
 from feedwarden.sources.tables import Tables
 from feedwarden.storage import materialize, new_run_dir
 
@@ -148,3 +149,22 @@ def historic_enforcement(spark: SparkSession, data_dir: str, output_dir: str | N
     written = spark.read.parquet(f"{out}/verdicts")
     analytics.version_rule_hits(published, written).write.mode("overwrite").partitionBy("version_id").parquet(f"{out}/rule_hits")
     return written
+
+
+def event_rule_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule behind each logged alert and drop as it stood at that moment, and what its id means now.
+
+    Updates give rule ids to other indicators, so an event's id alone doesn't tell which rule it was.
+    """
+    h = VersionHistory(spark, data_dir)
+    periods = materialize(versions.live_periods(h.judged), "live-periods")
+    rules = h.published(periods).select("version_id", F.col("sid").alias("signature_id"), F.col("gen_source").alias("owner"), F.col("text").alias("rule"))
+    rules = materialize(rules, "live-rule-texts")
+    scanned = event_log_scan(h.t.event_lines, ("alert", "drop")).where(~F.col("corrupt") & F.col("signature_id").isNotNull())
+    events = materialize(scanned.select("log_file", "line_no", "ts", "signature_id"), "signature-events")
+    last = bounded_broadcast(periods.where("live_to is null").select("version_id"))
+    current = rules.join(last, "version_id", "left_semi").select("signature_id", F.col("rule").alias("current_rule"))
+    named = versions.with_live_version(events, periods).join(bounded_broadcast(rules), ["version_id", "signature_id"], "left")
+    return named.join(bounded_broadcast(current), "signature_id", "left").select(
+        "log_file", "line_no", "ts", "signature_id", "version_id", "owner", "rule", "current_rule"
+    )

@@ -98,15 +98,20 @@ class Versions:
         earlier = self.order[: self.order.index(version)]
         return next((v for v in reversed(earlier) if self.passes(v)), None)
 
-    def rules(self, version):
-        """Published rules that can decide a record, strongest first."""
+    def published(self, version):
+        """The version's published rules by sid, each with its file priority and line number."""
         best = {}
         for r in self.kept.get(version, []):
             if r.action and r.sid is not None and r.file in self.priority and None not in self.fields(r):
                 key = (self.priority[r.file], r.line_no)
                 if r.sid not in best or key < best[r.sid][0]:
                     best[r.sid] = (key, r)
-        chosen = [(r.action != "pass", key[0], r.sid, r, self.fields(r)) for key, r in best.values() if r.evaluable and r.action in ("pass", "drop")]
+        return best
+
+    def rules(self, version):
+        """Published rules that can decide a record, strongest first."""
+        best = self.published(version).values()
+        chosen = [(r.action != "pass", key[0], r.sid, r, self.fields(r)) for key, r in best if r.evaluable and r.action in ("pass", "drop")]
         return sorted(chosen, key=lambda c: c[:3])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from feedwarden.plans import versions
@@ -59,3 +61,21 @@ def test_history_applies_the_version_of_the_time(spark, small_dir, plain, record
         version = max((x for x in live if x[0] <= r.ts), default=(None, None))[1]
         expected.add((i, r.ts, r.src_ip, r.dest_ip, r.proto, version, *judge(rules.get(version, []), r)))
     assert {tuple(r) for r in versions.historic_enforcement(spark, small_dir).collect()} == expected
+
+
+def test_events_get_the_rule_of_their_time(spark, small_dir, plain):
+    live = [(plain.created[v], v) for v in plain.order if plain.passes(v)]
+    published = {v: {sid: r for sid, (_, r) in plain.published(v).items()} for _, v in live}
+    now = published[live[-1][1]]
+    lines = {(r.log_file, r.line_no): r.line for r in read_table(spark, small_dir, "event_lines").collect()}
+    found = versions.event_rule_as_of(spark, small_dir).collect()
+    signed = {k for k, line in lines.items() if '"signature_id"' in line and line.rstrip().endswith("}") and json.loads(line)["event_type"] in ("alert", "drop")}
+    assert {(r.log_file, r.line_no) for r in found} == signed and len(found) == len(signed)
+    for r in found:
+        version = max((x for x in live if x[0] <= r.ts), default=(None, None))[1]
+        then = published.get(version, {}).get(r.signature_id)
+        current = now.get(r.signature_id)
+        expected = (version, then and then.owner, then and then.text, current and current.text)
+        assert (r.version_id, r.owner, r.rule, r.current_rule) == expected
+        assert r.signature_id == json.loads(lines[r.log_file, r.line_no])["alert"]["signature_id"]
+    assert any(r.rule and r.rule != r.current_rule for r in found)
