@@ -6,24 +6,25 @@ source whose target exceeds its size is first repeated whole (complete epochs);
 remains of the target is filled with documents in key order while their running sum
 of words fits.
 
-Running sums are worked out per slice of the key range and shifted by the sums of the
-slices before, so a source of any size is spread over many tasks.
+Running sums are worked out per slice of the sorted documents and shifted by the sums of the
+slices before. Spark cuts the slices at sampled quantiles, so a source of any size and any
+distribution of weights is spread evenly over the tasks.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedwarden.functions.joins import DEFAULT_BROADCAST_ROWS
+from feedwarden.llm import quality_model
 from feedwarden.sources.tables import read_table
 from feedwarden.storage import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in code-point order, repeating
 SHARE = 1.5  # words of the mix over words of all documents
 MOST_EPOCHS = 2.0
-SLICE_ROWS = 50_000  # documents of one source that are sorted in one task
+LEAST_WEIGHT = 0.05  # quality weight of the worst documents
 FILL_ROUNDS = 3  # times the rest of a budget is offered to the documents not yet taken
 
 
@@ -33,9 +34,9 @@ def n_words(text: Column) -> Column:
 
 
 def plain_share(text: Column) -> Column:
-    """Quality weight of a document: the share of its characters that are no symbols, at least 0.05."""
+    """Share of a text's characters that are no symbols, 0 for an empty text."""
     signs = "#*$%&|<>!{}[]=~^_"
-    return F.greatest(F.lit(0.05), F.coalesce(F.length(F.translate(text, signs, "")) / F.nullif(F.length(text), F.lit(0)), F.lit(0.05)))
+    return F.coalesce(F.length(F.translate(text, signs, "")) / F.nullif(F.length(text), F.lit(0)), F.lit(0.0))
 
 
 def source_targets(
@@ -59,7 +60,7 @@ def source_targets(
     return target
 
 
-def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 0, quality: str | None = None, **targets) -> DataFrame:
     """How much of each document the mix takes.
 
     Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (words
@@ -67,30 +68,37 @@ def mix_sources(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
     (``repeats`` x ``size``). Documents are taken whole. The draw depends only on
     ``seed``, ``doc_id`` and the text, so reruns agree. A null source is a source of its
     own, after all others. Documents without words are taken once per complete epoch.
+
+    ``quality`` names a column with the quality of each document, 0 to 1 (null: 0), which counts in tenths.
+    Without it, texts with fewer symbols count as better.
     """
     unit = (F.xxhash64("doc_id", F.xxhash64("text"), F.lit(seed)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
-    keyed = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), (-F.log(unit) / plain_share(F.col("text"))).alias("key"))
+    weight = F.greatest(F.lit(LEAST_WEIGHT), F.round(quality, 1) if quality else plain_share(F.col("text")))
+    keyed = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), (-F.log(unit) / weight).alias("key"))
     keyed = materialize(keyed, "document-sizes")
     # One row per source: a catalogue, whatever the number of documents.
-    sources = keyed.groupBy("source").agg(F.sum("size"), F.count("*")).collect()
+    sources = keyed.groupBy("source").agg(F.sum("size")).collect()
     sizes = {r[0]: r[1] for r in sources}
     target = source_targets(sizes, **targets)
-    plan = [(r[0], r[1], float(target[r[0]]), int(target[r[0]] // r[1]) if r[1] else 0, max(1, math.ceil(r[2] / SLICE_ROWS))) for r in sources]
-    schema = "name string, source_size bigint, target double, epochs int, slices int"
-    planned = keyed.join(F.broadcast(docs.sparkSession.createDataFrame(plan, schema)), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    plan = [(r[0], r[1], float(target[r[0]]), int(target[r[0]] // r[1]) if r[1] else 0) for r in sources]
+    catalogue = docs.sparkSession.createDataFrame(plan, "name string, source_size bigint, target double, epochs int")
+    few = len(plan) <= DEFAULT_BROADCAST_ROWS
+    n_slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = keyed.repartitionByRange(n_slices, "source", "key", "doc_id").withColumn("slice", F.spark_partition_id())
+    planned = sliced.join(F.broadcast(catalogue) if few else catalogue, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     budget = F.col("target") - F.col("epochs") * F.col("source_size")
-    # 1 - exp(-key) spreads keys evenly over slices and keeps their order.
-    rest = planned.select("*", F.floor((1 - F.exp(-F.col("key"))) * F.col("slices")).alias("slice"), budget.alias("left"), F.lit(0).alias("extra"))
+    rest = planned.select("*", budget.alias("left"), F.lit(0).alias("extra"))
     for _ in range(FILL_ROUNDS):
-        rest = _fill(rest)
+        rest = _fill(rest, few)
     repeats = F.col("epochs") + F.col("extra")
     return rest.select("doc_id", "source", "size", "source_size", "target", repeats.alias("repeats"), (repeats * F.col("size")).alias("taken"))
 
 
-def _fill(rows: DataFrame) -> DataFrame:
+def _fill(rows: DataFrame, few_sources: bool) -> DataFrame:
     """Take documents in key order while their running sum stays within ``left``.
 
-    Documents already taken, or larger than what is left, do not count.
+    Documents already taken, or larger than what is left, do not count. What each source has
+    used is broadcast if there are ``few_sources``.
     """
     rows = rows.withColumn("offer", F.when((F.col("extra") == 0) & (F.col("size") <= F.col("left")), F.col("size")).otherwise(0))
     rows = materialize(rows, "mix-round")
@@ -107,7 +115,7 @@ def _fill(rows: DataFrame) -> DataFrame:
     taken = summed.withColumn("extra", F.when(fits, 1).otherwise(F.col("extra"))).withColumn("now", F.when(fits, F.col("size")).otherwise(0))
     used = taken.groupBy(F.col("source").alias("_s")).agg(F.sum("now").alias("used"))
     taken = taken.drop("_source", "_slice", "before", "within", "offer", "now")
-    return taken.join(F.broadcast(used), F.col("source").eqNullSafe(F.col("_s"))).withColumn("left", F.col("left") - F.col("used")).drop("_s", "used")
+    return taken.join(F.broadcast(used) if few_sources else used, F.col("source").eqNullSafe(F.col("_s"))).withColumn("left", F.col("left") - F.col("used")).drop("_s", "used")
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
@@ -118,5 +126,7 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix takes from every document."""
-    return mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    """Words that the mix takes from every document, better ones by the quality classifier first."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    net = quality_model.train_on(docs, read_table(spark, data_dir, "labels"))
+    return mix_sources(quality_model.score(docs, net, keep_text=True), quality="quality_score")
