@@ -7,6 +7,8 @@ traffic is one pass with map-side combining and no per-key collection.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from feedwarden.functions.joins import bounded_broadcast
 HLL_RSD = 0.01
 # Percentile digest accuracy: rank error at most 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
+# Addresses that a sketch of frequent items keeps at once.
+TRACKED_ADDRESSES = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
 
 
@@ -28,15 +32,17 @@ def approx_distinct_sources_per_rule(verdicts: DataFrame) -> DataFrame:
 
 
 def approx_top_talkers(records: DataFrame, report_share: float = 0.0075) -> DataFrame:
-    """Source addresses holding at least ``report_share`` of distinct records.
+    """Source addresses holding at least about ``report_share`` of distinct records, with estimated counts.
 
-    Counts are exact (one aggregation with map-side combining), which meets
-    any error bound; the reporting threshold sits between the must-report and
-    must-not-report shares. The record total is one scalar.
+    Each task keeps a sketch of frequent items, of the same size for any number of
+    addresses, and the sketches are merged. A count is off by less than 4 / ``TRACKED_ADDRESSES``
+    of all records, so a threshold between the shares that must and must not be reported is safe.
     """
-    per = records.select("record_id", "src_ip").distinct().groupBy("src_ip").agg(F.count("*").alias("n_est"))
-    total = per.agg(F.sum("n_est").alias("n")).collect()[0]["n"] or 0
-    return per.where(F.col("n_est") >= F.lit(report_share * total)).select("src_ip", "n_est")
+    most = math.ceil(1 / report_share) + 1  # no more addresses can hold that share
+    top = F.expr(f"approx_top_k(src_ip, {most}, {TRACKED_ADDRESSES})")
+    found = records.select("record_id", "src_ip").dropDuplicates(["record_id"]).agg(F.count("*").alias("n"), top.alias("top"))
+    found = found.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * report_share)
+    return found.select(F.col("item").alias("src_ip"), F.col("count").alias("n_est"))
 
 
 def approx_bytes_quantiles(verdicts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.timeutil import utc_day, utc_hour
+from feedwarden.operators.owners import attribute_sids
 from feedwarden.sources.events import FLOW_SCHEMA, decode_events
 
 LATE_LIMIT_US = 5 * 60 * 1_000_000
@@ -17,7 +18,7 @@ def unique_valid_events(lines: DataFrame, types: tuple[str, ...]) -> DataFrame:
     return valid.drop("line_no", "corrupt", "raw").distinct()
 
 
-def alert_summary_by_signature(events: DataFrame, owner_of) -> DataFrame:
+def alert_summary_by_signature(events: DataFrame, sid_ranges: DataFrame) -> DataFrame:
     """Daily alert and drop events per signature with blocked share, sources and owner."""
     e = events.where(F.col("signature_id").isNotNull())
     g = e.groupBy(utc_day(F.col("ts")).alias("day"), "signature_id").agg(
@@ -25,12 +26,12 @@ def alert_summary_by_signature(events: DataFrame, owner_of) -> DataFrame:
         F.count(F.when(F.col("alert_action") == "blocked", 1)).alias("n_blocked"),
         F.count_distinct("src_ip").alias("n_src"),
     )
-    return g.select("day", "signature_id", owner_of(F.col("signature_id")).alias("owner"), "n_events", "n_blocked", "n_src")
+    return attribute_sids(g, "signature_id", sid_ranges).select("day", "signature_id", "owner", "n_events", "n_blocked", "n_src")
 
 
-def drop_events_hourly(events: DataFrame, owner_of) -> DataFrame:
+def drop_events_hourly(events: DataFrame, sid_ranges: DataFrame) -> DataFrame:
     """Hourly drop events per owning feed or policy (unknown owners form their own group)."""
-    e = events.withColumn("owner", owner_of(F.col("signature_id")))
+    e = attribute_sids(events, "signature_id", sid_ranges)
     return e.groupBy(utc_hour(F.col("ts")).alias("hour"), "owner").agg(
         F.count("*").alias("n_drops"),
         F.count_distinct("src_ip").alias("n_src"),

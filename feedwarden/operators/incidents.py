@@ -24,14 +24,14 @@ def logged_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
-def contradicted_records(records: DataFrame, outcomes: DataFrame, index: DataFrame) -> DataFrame:
+def contradicted_records(records: DataFrame, outcomes: DataFrame, index: DataFrame, sid_ranges: DataFrame) -> DataFrame:
     """Records whose logged outcome differs from the verdict of the rules in ``index``.
 
     Only records with an outcome are matched.
     """
     logged = records.select(*traffic.MATCH_COLUMNS).join(outcomes, "record_id")
     columns = ["record_id", "src_ip", "dest_ip", "logged_action", "logged_sids"]
-    judged = traffic.traffic_verdict(logged, index, lambda sid: F.lit(None).cast("string"), columns)
+    judged = traffic.traffic_verdict(logged, index, sid_ranges, columns)
     return judged.where(F.col("action") != F.col("logged_action")).select(
         "record_id", "src_ip", "dest_ip", F.col("action").alias("verdict_action"), F.col("sid").alias("verdict_sid"), "logged_action", "logged_sids"
     )

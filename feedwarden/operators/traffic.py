@@ -28,6 +28,7 @@ from feedwarden.catalog import GENERATED_RULE_FILE
 from feedwarden.functions import ipv4
 from feedwarden.functions.joins import bounded_broadcast, within_rows
 from feedwarden.functions.lookup import in_ranges, small_rows
+from feedwarden.operators.owners import attribute_sids
 
 TRAFFIC_COLUMNS = [
     "record_id",
@@ -407,14 +408,14 @@ def record_rule_summary(records: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def traffic_verdict(
-    records: DataFrame, index: DataFrame, owner_of, columns: list[str], with_matches: bool = False
+    records: DataFrame, index: DataFrame, sid_ranges: DataFrame, columns: list[str], with_matches: bool = False
 ) -> DataFrame:
     """One verdict per distinct record; no deciding match means pass with sid NULL.
 
     Raw records (repeated deliveries included) are matched as they are read;
     grouping on the record's own columns, which are identical across copies,
     both removes the copies and picks the deciding rule, so the plan has a
-    single shuffle. ``owner_of`` maps a sid column to its owner column. With
+    single shuffle. ``source`` is the owner of the rule by ``sid_ranges``. With
     ``with_matches`` the column ``matched_sids`` lists every rule that holds the record.
     """
     match_cols = ["src_ip", "dest_ip", "src_port", "dest_port", "proto", "app_proto"]
@@ -425,6 +426,5 @@ def traffic_verdict(
     best = matched.groupBy(*carried).agg(F.min(candidate_code()).alias("_code"), *found)
     action, sid = decode_verdict(F.col("_code"))
     extra = ["matched_sids"] if with_matches else []
-    return best.select(*columns, action.alias("action"), sid.alias("sid"), *extra).withColumn(
-        "source", owner_of(F.col("sid"))
-    )
+    verdicts = best.select(*columns, action.alias("action"), sid.alias("sid"), *extra)
+    return attribute_sids(verdicts, "sid", sid_ranges, "source", sids=index)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.catalog import ENABLED_EVENT_TYPES
 from feedwarden.operators import events as ev
-from feedwarden.operators.owners import attribute_sids, owner_column
+from feedwarden.operators.owners import attribute_sids
 from feedwarden.sources.events import distinct_lines, event_log_scan as scan_events
 from feedwarden.sources.tables import Tables
 from feedwarden.storage import new_run_dir
@@ -25,10 +25,6 @@ GROUP BY log_file, line
 """
 
 
-def _owner_of(t: Tables):
-    return lambda sid: owner_column(sid, t.sid_ranges)
-
-
 def event_log_scan(
     spark: SparkSession, data_dir: str, types: tuple[str, ...] = ENABLED_EVENT_TYPES, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,13 +64,13 @@ def event_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_summary_by_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alert and drop events per signature."""
     t = Tables(spark, data_dir)
-    return ev.alert_summary_by_signature(ev.unique_valid_events(t.event_lines, ("alert", "drop")), _owner_of(t))
+    return ev.alert_summary_by_signature(ev.unique_valid_events(t.event_lines, ("alert", "drop")), t.sid_ranges)
 
 
 def drop_events_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly drop events per owning feed or policy."""
     t = Tables(spark, data_dir)
-    return ev.drop_events_hourly(ev.unique_valid_events(t.event_lines, ("drop",)), _owner_of(t))
+    return ev.drop_events_hourly(ev.unique_valid_events(t.event_lines, ("drop",)), t.sid_ranges)
 
 
 def flow_volume_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def _logged_outcomes(t: Tables) -> DataFrame:
 def enforcement_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records for which the engine's log contradicts the verdict of the published rules."""
     p = Pipeline(spark, data_dir)
-    return incidents.contradicted_records(p.t.traffic_records, _logged_outcomes(p.t), p.verdict_index)
+    return incidents.contradicted_records(p.t.traffic_records, _logged_outcomes(p.t), p.verdict_index, p.t.sid_ranges)
 
 
 def ioc_retro_hunt(spark: SparkSession, data_dir: str) -> DataFrame:

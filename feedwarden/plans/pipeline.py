@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from feedwarden.catalog import GENERATED_RULE_FILE
 from feedwarden.operators import addresses, indicators, rulegen, ruleset, traffic
-from feedwarden.operators.owners import owner_column, attribute_sids
 from feedwarden.sources.feeds import feed_scan_lines
 from feedwarden.sources.rules import rule_scan
 from feedwarden.sources.tables import Tables
@@ -159,11 +158,8 @@ class Pipeline:
     def policy_matches(self) -> DataFrame:
         return traffic.traffic_policy_match(self.t.traffic_records, self.policy_index)
 
-    def owner_of(self, sid):
-        return owner_column(sid, self.t.sid_ranges)
-
     @cached_property
     def verdicts(self) -> DataFrame:
         return traffic.traffic_verdict(
-            self.t.traffic_records, self.verdict_index, self.owner_of, traffic.VERDICT_TRAFFIC_COLUMNS
+            self.t.traffic_records, self.verdict_index, self.t.sid_ranges, traffic.VERDICT_TRAFFIC_COLUMNS
         )

@@ -32,7 +32,8 @@ def test_logged_outcomes_that_contradict_the_rules(spark):
         events += [(i, "alert", "blocked" if i % 4 == 1 else "allowed", 7), (i, "drop" if i % 4 == 3 else "alert", None, None)] * 2
     events += [(None, "drop", "blocked", 5), (999, "drop", "blocked", 5), (0, "alert", None, 3)]
     logged = incidents.logged_outcomes(spark.createDataFrame(events, "flow_id bigint, event_type string, alert_action string, signature_id bigint"))
-    found = incidents.contradicted_records(spark.createDataFrame(rows + rows[:3], cols), logged, _index(spark)).collect()
+    no_ranges = spark.createDataFrame([], "owner string, lo bigint, hi bigint")
+    found = incidents.contradicted_records(spark.createDataFrame(rows + rows[:3], cols), logged, _index(spark), no_ranges).collect()
     expected = set()
     for i, (src, dst, *_, action, sid) in enumerate(SCENARIOS[:-1]):
         seen = "drop" if i % 2 else "pass"

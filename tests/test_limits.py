@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedwarden.functions.joins import within_rows
-from feedwarden.functions.lookup import range_owner_expr
+from feedwarden.operators import owners
 from feedwarden.sinks import current_version, publish_pointer
 from feedwarden.sources import events, payloads, rules
 from feedwarden.streaming.jobs import flow_sessions
@@ -20,10 +21,14 @@ def test_rule_with_a_very_long_option(spark):
     assert (row.msg, row.sid, row.other_options) == ("x; y", 7, ["pcre", "content"])
 
 
-def test_owner_of_thousands_of_nested_ranges(spark):
+@pytest.mark.parametrize("folded", [True, False])
+def test_owner_of_thousands_of_nested_ranges(spark, monkeypatch, folded):
+    """The same owners whether the ranges become an expression or are joined."""
+    monkeypatch.setattr(owners, "small_rows", lambda df: df.collect() if folded else None)
     ranges = [("all", 0, 60_000)] + [(f"o{i}", 10 * i, 10 * i + 6) for i in range(5_000)] + [("in", 12, 13)]
     probes = [-1, 0, 6, 7, 12, 14, 49_996, 49_997, 60_000, 60_001, None]
-    df = spark.createDataFrame([(p,) for p in probes], "sid bigint").withColumn("owner", range_owner_expr(F.col("sid"), ranges))
+    df = spark.createDataFrame([(p,) for p in probes], "sid bigint")
+    df = owners.attribute_sids(df, "sid", spark.createDataFrame(ranges, "owner string, lo bigint, hi bigint"))
 
     def owner(p):
         held = [(hi - lo, o) for o, lo, hi in ranges if p is not None and lo <= p <= hi]

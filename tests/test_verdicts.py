@@ -68,9 +68,7 @@ def test_scenarios(spark):
     cols = "record_id bigint, ts timestamp, src_ip string, src_port int, dest_ip string, dest_port int, proto string, app_proto string, bytes bigint"
     records = spark.createDataFrame(rows + rows[:2], cols)  # two repeated deliveries
     ranges = spark.createDataFrame(SID_RANGES, "owner string, lo bigint, hi bigint")
-    from feedwarden.operators.owners import owner_column
-
-    v = traffic.traffic_verdict(records, index, lambda s: owner_column(s, ranges), traffic.VERDICT_TRAFFIC_COLUMNS)
+    v = traffic.traffic_verdict(records, index, ranges, traffic.VERDICT_TRAFFIC_COLUMNS)
     got = {r["record_id"]: (r["action"], r["sid"]) for r in v.collect()}
     assert len(got) == len(SCENARIOS) and v.count() == len(SCENARIOS)
     for i, (*_, action, sid) in enumerate(SCENARIOS):
@@ -149,8 +147,10 @@ def test_unbroadcast_index_gives_same_verdicts(spark, monkeypatch):
     cols = "record_id bigint, ts timestamp, src_ip string, src_port int, dest_ip string, dest_port int, proto string, app_proto string, bytes bigint"
     records = spark.createDataFrame(rows, cols)
 
+    no_ranges = spark.createDataFrame([], "owner string, lo bigint, hi bigint")
+
     def verdicts():
-        v = traffic.traffic_verdict(records, index, lambda s: F.lit(None), traffic.VERDICT_TRAFFIC_COLUMNS)
+        v = traffic.traffic_verdict(records, index, no_ranges, traffic.VERDICT_TRAFFIC_COLUMNS)
         return sorted((r["record_id"], r["action"], r["sid"]) for r in v.collect())
 
     broadcast = verdicts()
