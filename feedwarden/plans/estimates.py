@@ -37,14 +37,8 @@ def verdict_review_sample(spark: SparkSession, data_dir: str, k: int = 50, seed:
 
 def listed_source_addresses(p: Pipeline) -> DataFrame:
     """Source addresses of recorded traffic that some indicator (uncapped) holds."""
-    index = traffic.indicator_block_index(p.dedup)
-    rec = p.t.traffic_records.select("record_id", "src_ip", "dest_ip", "src_port", "dest_port", "proto", "app_proto")
-    swapped = rec.select(
-        "record_id", F.col("dest_ip").alias("src_ip"), F.col("src_ip").alias("dest_ip"),
-        "src_port", "dest_port", "proto", "app_proto",
-    )
-    hits = traffic.match_destination_blocks(swapped, index)
-    return hits.select(F.col("dest_ip").alias("src_ip")).distinct()
+    listed = traffic.listed_addresses(p.t.traffic_records.select("src_ip"), traffic.indicator_block_index(p.dedup))
+    return listed.select(F.col("address").alias("src_ip")).distinct()
 
 
 def listed_behavior_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
