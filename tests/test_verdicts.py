@@ -205,3 +205,26 @@ def test_masked_join_matches_between_oracle(spark, data_root, folder):
     mismatches = [k for k in expected if expected[k] != got.get(k)]
     assert not mismatches, [(k, expected[k], got.get(k)) for k in mismatches[:5]]
     assert sum(1 for a, _ in got.values() if a == "drop") > 0
+
+
+def test_unmatched_probes_leave_no_rows(spark, capsys):
+    """Each record keeps one row without a rule, and the join that finds the others runs in generated code."""
+    text = [("x.rules", 1, 'drop tcp [192.0.2.0/24,198.51.100.0/24] any -> any [22,80] (msg:"m"; sid:1; rev:1;)')]
+    scanned = rule_scan(feed_lines(spark, text)).withColumn("file_priority", F.lit(1)).withColumn("gen_source", F.lit(None).cast("string"))
+    resolved = ruleset.rule_resolve_variables(scanned, addresses.address_group_expand(groups(spark, HOME_GROUPS)))
+    index = traffic.deciding_index(traffic.rule_index(ruleset.published_rules(scanned, resolved)))
+    cols = "record_id bigint, src_ip string, dest_ip string, src_port int, dest_port int, proto string, app_proto string"
+    records = [
+        (1, "198.51.100.7", "172.16.0.9", 4000, 80, "tcp", None),
+        (2, "198.51.100.7", "172.16.0.9", 4000, 81, "tcp", None),
+        (3, "fe80::1", "fe80::2", None, None, "gre", None),
+    ]
+    held = traffic.match_rules(spark.createDataFrame(records, cols), index, how="left")
+    assert sorted((r.record_id, r.code is not None) for r in held.collect()) == [(1, False), (1, True), (2, False), (3, False)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        held.select("record_id", "code").explain()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin [((cast(plen" in line]
+    assert joins and all("*(" in line and "Inner" in line for line in joins)
