@@ -59,23 +59,22 @@ def blocks_holding(addresses: DataFrame, ip: str, blocks: DataFrame) -> DataFram
 def contacts_before_listing(records: DataFrame, life: DataFrame, home: list[tuple[int, int]]) -> DataFrame:
     """Traffic between protected hosts and remote addresses before any feed listed the latter.
 
-    ``life`` has source, indicator and first_seen. One row per home_ip and remote_ip. An address
-    is looked up once, however much traffic it has.
+    ``life`` has source, indicator and first_seen. One row per home_ip and remote_ip. Addresses are parsed and
+    looked up once, however much traffic they have. For that, the distinct ones and the pairs are written
+    before they are filtered; otherwise the filters would be applied to every record.
     """
-    from_home, to_home = traffic.in_home(F.col("src_ip"), home), traffic.in_home(F.col("dest_ip"), home)
-    sides = records.select("record_id", "ts", "bytes", "src_ip", "dest_ip", from_home.alias("outbound"), to_home.alias("_to_home"))
-    sides = sides.where(F.col("outbound") != F.col("_to_home"))
-    contacts = sides.select(
-        "record_id",
-        "ts",
-        "bytes",
-        "outbound",
-        F.when(F.col("outbound"), F.col("src_ip")).otherwise(F.col("dest_ip")).alias("home_ip"),
-        F.when(F.col("outbound"), F.col("dest_ip")).otherwise(F.col("src_ip")).alias("remote_ip"),
-    )
-    listings = first_listings(contacts.select("remote_ip").distinct(), "remote_ip", life)
-    early = contacts.join(bounded_broadcast(listings), "remote_ip").where(F.col("ts") < F.col("listed_at"))
-    return early.dropDuplicates(["record_id"]).groupBy("home_ip", "remote_ip").agg(
+    seen = records.select(F.explode(F.array("src_ip", "dest_ip")).alias("remote_ip")).distinct()
+    remote = materialize(seen, "traffic-addresses").where(~traffic.in_home(F.col("remote_ip"), home))
+    listings = materialize(first_listings(remote, "remote_ip", life), "first-listings")
+
+    def contact(home_ip: str, remote_ip: str, outbound: bool) -> Column:
+        return F.struct(F.col(home_ip).alias("home_ip"), F.col(remote_ip).alias("remote_ip"), F.lit(outbound).alias("outbound"))
+
+    sides = F.array(contact("src_ip", "dest_ip", True), contact("dest_ip", "src_ip", False))
+    contacts = records.select("record_id", "ts", "bytes", F.inline(sides))
+    early = contacts.join(bounded_broadcast(listings, traffic.INDEX_BROADCAST_ROWS), "remote_ip").where(F.col("ts") < F.col("listed_at"))
+    # A record that is found from both sides has no protected host, so it doesn't matter which one stays.
+    pairs = early.dropDuplicates(["record_id"]).groupBy("home_ip", "remote_ip").agg(
         F.first("listed_at").alias("listed_at"),
         F.first("sources").alias("sources"),
         F.count_if(~F.col("outbound")).alias("n_inbound"),
@@ -84,6 +83,7 @@ def contacts_before_listing(records: DataFrame, life: DataFrame, home: list[tupl
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+    return materialize(pairs, "early-contacts").where(traffic.in_home(F.col("home_ip"), home))
 
 
 def first_listings(addresses: DataFrame, ip: str, life: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import ipaddress
 import random
+import re
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from feedwarden.operators import addresses, analytics, incidents, ruleset, shadowing
 from feedwarden.sources.rules import rule_scan
+from feedwarden.storage import materialize
 from tests.helpers import HOME_GROUPS, feed_lines, groups
 from tests.test_verdicts import SCENARIOS, _index
 
@@ -71,6 +73,21 @@ def test_contacts_before_the_first_listing(spark):
     assert {(r[0], r[1]): list(r)[2:] for r in found.collect()} == expected and len(expected) > 40
 
 
+def test_addresses_of_records_are_not_parsed_for_each_record(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name="intermediate"):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(incidents, "materialize", noted)
+    df = spark.createDataFrame([(1, at(0), "198.51.100.1", "172.16.0.1", 5)], RECORDS)
+    life = spark.createDataFrame([("a", "198.51.100.1", at(9))], "source string, indicator string, first_seen timestamp")
+    found = incidents.contacts_before_listing(df, life, HOME)
+    plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+    assert found.count() == 1 and not any(re.search(r"(?i)(src|dest)_ip#\d+ RLIKE|RLIKE\((src|dest)_ip", p) for p in plans)
+
+
 def test_spread_follows_traffic_in_time(spark):
     """Random traffic and one long chain, against a walk through all records in order of time."""
     rng = random.Random(11)
