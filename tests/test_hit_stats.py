@@ -25,3 +25,30 @@ def test_rule_hit_stats_matches_separate_passes(spark, data_root, folder):
     assert _rows(got) == exp
     if folder == "sf0.01":
         assert any(r[3] > 0 for r in exp) and any(r[7] > 0 for r in exp)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reports_on_listed_traffic_equal_single_records(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    p = Pipeline(spark, data)
+    records = {r.record_id: r for r in p.verdicts.collect()}
+    owners = {r.sid: r.source for r in p.generated.collect()}
+    matches = {(r.source, r.record_id) for r in p.ioc_matches.collect()}
+    feeds = set()
+    for source in (r.source for r in p.t.ioc_sources.collect()):
+        held = [records[i] for s, i in matches if s == source]
+        dropped = sum(owners.get(r.sid) == source for r in records.values())
+        feeds.add((source, len(held), dropped, len({r.src_ip for r in held}), len({r.dest_ip for r in held})))
+    hits = traffic_jobs.ioc_hits_by_feed(spark, data)
+    assert {tuple(r) for r in hits.collect()} == feeds
+    hosts = {}
+    for i in {i for _, i in matches}:
+        hosts.setdefault(records[i].dest_ip, []).append(records[i])
+    expected = set()
+    for host, rs in hosts.items():
+        dropped, times = sum(r.action == "drop" for r in rs), [r.ts for r in rs]
+        expected.add((host, len(rs), len({r.src_ip for r in rs}), dropped, len(rs) - dropped, min(times), max(times)))
+    exposure = traffic_jobs.protected_host_exposure(spark, data)
+    assert {tuple(r) for r in exposure.collect()} == expected
+    # The traffic is matched and summed up once, so the reports don't read it again.
+    assert not [f for df in (hits, exposure) for f in df.inputFiles() if "traffic_records" in f]
