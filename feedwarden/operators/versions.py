@@ -76,7 +76,7 @@ def rollback_changes(scanned: DataFrame, judged: DataFrame) -> DataFrame:
 
 def rules_by_version(published: DataFrame) -> DataFrame:
     """Published rules of several versions, each rule once with the ``versions`` that hold it."""
-    return published.groupBy(*RULE_IDENTITY).agg(F.collect_set("version_id").alias("versions"))
+    return published.groupBy(*RULE_IDENTITY).agg(F.array_sort(F.collect_set("version_id")).alias("versions"))
 
 
 def live_periods(judged: DataFrame) -> DataFrame:

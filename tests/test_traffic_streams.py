@@ -70,3 +70,9 @@ def test_rules_with_one_header_are_met_once(spark, index):
     ranges = spark.createDataFrame([("all", 0, 10_000)], "owner string, lo bigint, hi bigint")
     verdicts = traffic.traffic_verdict(rows, index, ranges, ["record_id"]).collect()
     assert {(r.record_id, r.action, r.sid) for r in verdicts} == {(1, "pass", 999), (2, "drop", 2)} and len(verdicts) == 2
+
+
+def test_rules_of_the_same_versions_are_met_once(index):
+    rules = index.withColumn("versions", F.array(F.col("sid") % 4))
+    found = traffic.deciding_index(rules, by=["versions"])
+    assert sorted(r.sid for r in found.select(traffic.decode_verdict(F.col("code"))[1].alias("sid")).collect()) == [2, 4, 999]
