@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwarden.operators import traffic
-from feedwarden.streaming.jobs import FirstSeenWriter, FlowWriter, written_flows
+from feedwarden.streaming.jobs import FirstSeenWriter, FlowWriter, WindowWriter, written_flows
 
 START = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
 RECORD = "record_id bigint, ts timestamp, src_ip string, src_port int, dest_ip string, dest_port int, proto string, app_proto string, bytes bigint"
@@ -49,6 +49,42 @@ def test_first_appearance_over_batches(spark, tmp_path):
     assert got == {("a", "192.0.2.1", 1, 5), ("a", "192.0.2.2", 5, 1)}
 
 
+def windows(spark, writer):
+    """Value of the key, minutes from the start, records and bytes of each window."""
+    minute = ((F.unix_micros("window_start") / 1_000_000 - START.timestamp()) / 60).cast("int")
+    return sorted(map(tuple, writer.windows(spark).select(writer.key, minute, "n", "n_bytes").collect()))
+
+
+def test_bursts_grow_over_batches_and_close_once(spark, tmp_path, index):
+    writer = WindowWriter(str(tmp_path), traffic.deciding_index(index), "5 minutes", "src_ip", "drop")
+    late = [(7, 0, "192.0.2.3"), (8, 86_400, "192.0.2.3")]
+    rows = [[(i, s, src.replace("192.0.2", "198.51.100")) for i, s, src in b] for b in [*BATCHES, late]]
+    for n, batch in enumerate(rows[:2]):
+        writer(records(spark, batch), n)
+    # The repeated delivery of record 2 counts once.
+    assert windows(spark, writer) == [("198.51.100.1", 0, 3, 30), ("198.51.100.1", 5, 1, 10), ("198.51.100.2", 0, 1, 10)]
+    before = windows(spark, writer)
+    for n in (2, 2, 3):  # a repeated batch changes nothing
+        writer(records(spark, rows[n]), n)
+    # Record 7 is more than 7 hours late, so its window is not opened again.
+    assert windows(spark, writer) == sorted([*before, ("198.51.100.1", 1440, 1, 10), ("198.51.100.3", 1440, 1, 10)])
+    assert writer.written(spark).where("state = 'closed'").count() == len(before)
+
+
+def test_records_are_dealt_out_before_they_are_matched(spark, index, capsys):
+    """Traffic in a single file is matched by all tasks, and moved only once."""
+    deciding = traffic.deciding_index(index).cache()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        traffic.judged_records(records(spark, BATCHES[0]).coalesce(1), deciding, ["record_id"]).explain()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        deciding.unpersist()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(record_id") == 1
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(record_id")
+
+
 @pytest.fixture
 def index(spark):
     """500 rules with one header, and one whose source blocks lie inside each other."""
