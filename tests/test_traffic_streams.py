@@ -71,6 +71,13 @@ def test_bursts_grow_over_batches_and_close_once(spark, tmp_path, index):
     assert writer.written(spark).where("state = 'closed'").count() == len(before)
 
 
+def test_intervals_count_each_record_under_its_action(spark, tmp_path, index):
+    writer = WindowWriter(str(tmp_path), traffic.deciding_index(index), "5 minutes", "action")
+    for n, batch in enumerate([[(1, 0, "192.0.2.1"), (2, 1, "198.51.100.1"), (2, 1, "198.51.100.1")], [(3, 299, "198.51.100.1"), (4, 300, "192.0.2.1")]]):
+        writer(records(spark, batch), n)
+    assert windows(spark, writer) == [("drop", 0, 2, 20), ("pass", 0, 1, 10), ("pass", 5, 1, 10)]
+
+
 def test_records_are_dealt_out_before_they_are_matched(spark, index, capsys):
     """Traffic in a single file is matched by all tasks, and moved only once."""
     deciding = traffic.deciding_index(index).cache()
