@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -13,7 +14,7 @@ from feedwarden.operators import addresses
 from feedwarden.plans.generate import publish_generated_rules
 from feedwarden.plans.pipeline import Pipeline
 from feedwarden.sinks import EmptyRuleSetError, current_version
-from feedwarden.sources.rules import rule_scan
+from feedwarden.sources.rules import RULE_LINE, rule_scan
 from tests.helpers import feed_lines, groups, two_feed_catalogue
 
 
@@ -182,3 +183,35 @@ def test_long_chains_and_loops_of_groups(spark, monkeypatch):
     assert {got[name][0] for name, *_ in loop} | {got["INTO_LOOP"][0], got["LOST"][0]} == {"unresolved"}
     assert got["BOTH"] == ("ok", [pair, (0xC0000207, 0xC0000207)])
     assert len(steps) < 25
+
+
+def test_header_fields_equal_the_groups_of_the_pattern(spark):
+    """Made-up lines with odd spaces, signs and brackets."""
+    lines = [
+        'drop  tcp\tany 1: -> $HOME_NET [80,443]   (msg:"a  $1 \\ (b) c"; sid:7; rev:2;)',
+        "pass ip any any <> any any ()",
+        "alert udp any any -> any any (sid:8;) # note",
+        "alert udp any any (sid:9;)",
+        'drop ip $1 any -> any any (msg:"two\nlines"; sid:10;)',
+    ]
+    got = {r.line_no: r for r in rule_scan(feed_lines(spark, [("x.rules", i, x) for i, x in enumerate(lines)])).collect()}
+    for i, line in enumerate(lines):
+        found = re.match(RULE_LINE, line)
+        r = got[i]
+        assert (r.action, r.proto, r.src, r.src_port, r.direction, r.dest, r.dest_port) == (found.groups()[:7] if found else (None,) * 7)
+        assert r.malformed == (found is None)
+    assert (got[0].msg, got[0].sid, got[0].rev, got[4].msg) == ("a  $1 \\ (b) c", 7, 2, "two\nlines")
+
+
+def test_lines_landed_in_one_file_are_parsed_by_all_tasks(spark, tmp_path):
+    rules = [("x.rules", i, f'drop ip 192.0.2.{i} any -> any any (msg:"m"; sid:{i}; rev:1;)') for i in range(1, 200)]
+    feed = [("tracker_ips.txt", i, f"192.0.2.{i % 200}") for i in range(1, 400)]
+    for name, df in (("rule_lines", feed_lines(spark, rules)), ("feed_lines", feed_lines(spark, feed)), ("ioc_sources", two_feed_catalogue(spark))):
+        df.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    p = Pipeline(spark, str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert len(p.rule_scan.inputFiles()) > 1 and len(p.dedup.inputFiles()) > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert (p.rule_scan.count(), p.dedup.count()) == (199, 200)
